@@ -26,6 +26,8 @@ def spark():
                .config("spark.driver.memory", "8g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    # outputs of this test run go to a fresh folder, so no earlier run's tables are reused
+    session.conf.set("spark.tillsight.workspace", tempfile.mkdtemp(prefix="tillsight-ws-"))
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(scratch)
     yield session

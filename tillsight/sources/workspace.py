@@ -2,7 +2,8 @@
 
 Output lives under the shared folder the cluster names in
 ``spark.checkpoint.dir``; the same folder also receives RDD checkpoints that
-cut long lineages.  Only a local session without that setting gets a private
+cut long lineages.  A session may name another shared folder for outputs with
+``spark.tillsight.workspace``.  Only a local session without that setting gets a private
 scratch folder, which is what tests and laptops use.
 """
 
@@ -17,6 +18,9 @@ _LOCAL_ROOTS: dict[int, str] = {}
 
 def _root(spark: SparkSession) -> str:
     sc = spark.sparkContext
+    chosen = spark.conf.get("spark.tillsight.workspace", None)
+    if chosen:
+        return chosen.rstrip("/")
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         if sc.getCheckpointDir() is None:
