@@ -89,13 +89,13 @@ def _cooccurrence_block(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"i": i.astype(np.int64), "j": j.astype(np.int64), "cnt": cnt})
 
 
-def cooccurrence(edges: DataFrame, catalog: DataFrame) -> DataFrame:
+def cooccurrence(edges: DataFrame, catalog: DataFrame, cell_budget: int = CELL_BUDGET) -> DataFrame:
     """Common owners of every ordered pair of different items with at least one (i, j, cnt)."""
     indexed = edges.join(catalog.select("item", "gid", "blk"), "item").select("CustomerID", "gid", "blk")
     nb = catalog.agg(F.max("blk")).first()[0] + 1
     n_cust = edges.select("CustomerID").distinct().count()
     block_items = catalog.groupBy("blk").count().agg(F.max("count")).first()[0]
-    nc = _chunks(n_cust, CELL_BUDGET // max(block_items, 1))
+    nc = _chunks(n_cust, cell_budget // max(block_items, 1))
     other = F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
     routed = (indexed.withColumn("chunk", F.pmod(F.xxhash64("CustomerID"), F.lit(nc)))
               .withColumn("q", other)
@@ -105,9 +105,9 @@ def cooccurrence(edges: DataFrame, catalog: DataFrame) -> DataFrame:
     return partial.groupBy("i", "j").agg(F.sum("cnt").alias("common_buyers"))
 
 
-def item_similarity(edges: DataFrame, catalog: DataFrame) -> DataFrame:
+def item_similarity(edges: DataFrame, catalog: DataFrame, cell_budget: int = CELL_BUDGET) -> DataFrame:
     """Binary cosine similarity of every ordered pair of items sharing an owner, with gids."""
-    co = cooccurrence(edges, catalog)
+    co = cooccurrence(edges, catalog, cell_budget)
     left = catalog.select(F.col("gid").alias("i"), F.col("item").alias("item"), F.col("owners").alias("oi"))
     right = catalog.select(F.col("gid").alias("j"), F.col("item").alias("other"), F.col("owners").alias("oj"))
     return (co.join(left, "i").join(right, "j")
