@@ -78,3 +78,23 @@ def test_refresh_stops_keeps_tables_and_resumes(spark, sf_small):
 
 def test_raw_schema_is_declared():
     assert [f.name for f in RAW_SCHEMA.fields][-1] == "Country"
+
+
+def test_activity_upsert_one_by_one_equals_all_at_once(spark, sf_small):
+    from tillsight.plans.common import clean
+    from tillsight.streaming.activity import ActivityTable
+
+    feed = dl.clean_feed(read_line_feed(spark, sf_small))
+    order = feed.select(*dl.FEED_KEYS).distinct().orderBy("received_at", "batch_id").collect()
+    one = ActivityTable(spark, tempfile.mkdtemp(prefix="act-one-"), buckets=16)
+    one.initialise(clean(spark, sf_small))
+    for d in order:
+        one.upsert(feed.filter((F.col("batch_id") == d["batch_id"]) & (F.col("received_at") == d["received_at"])))
+    first = _rows(one.read())
+    # replaying the earliest delivery of a re-delivered batch must change nothing
+    one.upsert(feed.filter((F.col("batch_id") == order[0]["batch_id"]) & (F.col("received_at") == order[0]["received_at"])))
+    assert _rows(one.read()) == first
+    many = ActivityTable(spark, tempfile.mkdtemp(prefix="act-all-"), buckets=16)
+    many.initialise(clean(spark, sf_small))
+    many.upsert(feed)
+    assert _rows(many.read()) == first

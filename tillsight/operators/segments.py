@@ -157,19 +157,27 @@ def _assemble(scaled: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def kmeans_best_of(scaled: DataFrame, k: int = 4, seeds: Sequence[int] | int = 10, base_seed: int = 42,
-                   cols: Sequence[str] = CLUSTER_FEATURES, max_iter: int = 300):
-    """Fit MLlib k-means from several seeds and return the model with least training cost."""
+                   cols: Sequence[str] = CLUSTER_FEATURES, max_iter: int = 300, parallelism: int = 4):
+    """Fit MLlib k-means from several seeds and return the model with least training cost.
+
+    The starts are independent Spark jobs, submitted from a few threads at once
+    (as MLlib's own tuning does) over one cached input; ties keep the lowest seed.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     seed_list = [base_seed + i for i in range(seeds)] if isinstance(seeds, int) else list(seeds)
     data = _assemble(scaled, cols).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(seed: int):
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||",
+                       featuresCol="features").fit(data)
+        return model.summary.trainingCost, seed, model
+
     try:
-        best, best_cost = None, float("inf")
-        for s in seed_list:
-            model = KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0, initMode="k-means||",
-                           featuresCol="features").fit(data)
-            cost = model.summary.trainingCost
-            if cost < best_cost:
-                best, best_cost = model, cost
-        return best
+        data.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fits = list(pool.map(fit, seed_list))
+        return min(fits, key=lambda f: (f[0], f[1]))[2]
     finally:
         data.unpersist()
 

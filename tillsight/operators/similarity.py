@@ -28,8 +28,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dense slices handed to one task stay under this many cells (float32: 64 MB).
-CELL_BUDGET = 1 << 24
+# Dense slices handed to one task stay under this many cells (float64: 64 MB).
+CELL_BUDGET = 1 << 23
+
+
+def parallelism(spark) -> int:
+    """Tasks worth creating at once: the cluster's default parallelism."""
+    return max(1, int(spark.sparkContext.defaultParallelism))
 BLOCK_SHIFT = 32
 
 
@@ -47,7 +52,11 @@ def index_catalog(edges: DataFrame, block_items: int | None = None) -> DataFrame
     items = edges.groupBy("item").agg(F.count(F.lit(1)).alias("owners"))
     n_items = items.count()
     if block_items is None:
-        block_items = max(64, min(4096, CELL_BUDGET // max(n_items, 1)))
+        # enough block pairs to keep every core busy, no block wider than 4096 items
+        want = 1
+        while want * (want + 1) // 2 < parallelism(edges.sparkSession):
+            want += 1
+        block_items = max(64, min(4096, math.ceil(n_items / want)))
     nb = max(1, math.ceil(n_items / block_items))
     blk = F.pmod(F.xxhash64("item"), F.lit(nb)).cast("long")
     in_block = Window.partitionBy("blk").orderBy("item")
@@ -102,6 +111,9 @@ def cooccurrence(edges: DataFrame, catalog: DataFrame, cell_budget: int = CELL_B
               .withColumn("lo", F.least("blk", "q")).withColumn("hi", F.greatest("blk", "q"))
               .select("chunk", "lo", "hi", "CustomerID", "gid", "blk"))
     partial = routed.groupBy("chunk", "lo", "hi").applyInPandas(_cooccurrence_block, _COUNT_SCHEMA)
+    if nc == 1:
+        # one customer chunk: every pair comes out of exactly one task, already complete
+        return partial.select("i", "j", F.col("cnt").alias("common_buyers"))
     return partial.groupBy("i", "j").agg(F.sum("cnt").alias("common_buyers"))
 
 

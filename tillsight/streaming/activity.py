@@ -1,10 +1,10 @@
-"""A per-customer activity table kept current by upserting each feed delivery.
+"""A per-customer activity table kept current by upserting feed deliveries.
 
 Lines are reduced to invoice-level contributions (customer, batch, invoice),
-stored partitioned by batch so a re-delivery replaces its batch's share.  After
-each delivery only the customer buckets it touched (customers in the new
-delivery or in the rows it replaced) are recomputed from the contributions and
-rewritten; all other buckets stay untouched.
+stored partitioned by batch so a re-delivery replaces its batch's share.  An
+upsert writes the pending deliveries' batches in one job, then recomputes only
+the customer buckets they touched (customers in the new rows or in the rows
+they replaced) from the contributions; all other buckets stay untouched.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.sources import read_table
+from tillsight.streaming.deliveries import newest_per_batch
 from tillsight.streaming.merge import overwrite_partitions, table_exists
 
 ACTIVITY_COLUMNS = ("CustomerID", "first_purchase", "last_purchase", "invoices", "lines", "spend",
@@ -60,28 +61,39 @@ class ActivityTable:
         overwrite_partitions(contributions(base, self.buckets), self.contrib_path, ["batch_id"])
         self._rebuild_buckets(None)
 
-    def stored_at(self, batch_id: int):
+    def _contrib(self) -> DataFrame | None:
         if not table_exists(self.spark, self.contrib_path):
             return None
-        return (read_table(self.spark, self.contrib_path).filter(F.col("batch_id") == batch_id)
-                .agg(F.max("received_at")).first()[0])
-
-    def apply(self, batch_id: int, received_at, lines: DataFrame) -> bool:
-        """Upsert one delivery; an older delivery than the stored one is a no-op."""
-        stored = self.stored_at(batch_id)
-        if stored is not None and stored > received_at:
-            return False
-        def buckets_of_batch() -> set[int]:
-            if not table_exists(self.spark, self.contrib_path):
-                return set()
-            part = read_table(self.spark, self.contrib_path).filter(F.col("batch_id") == batch_id)
-            return {r[0] for r in part.select("bucket").distinct().collect()}
-
-        replaced = buckets_of_batch()
-        new = contributions(lines.withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.buckets)
+        return read_table(self.spark, self.contrib_path)
+
+    def upsert(self, deliveries: DataFrame) -> list[int]:
+        """Upsert pending deliveries (clean feed rows with batch_id and received_at).
+
+        Only each batch's newest delivery counts, and only when it is at least as
+        new as the stored one, so replays change nothing.  Returns the batches
+        written.  Customers are touched when they appear in a written batch or in
+        the rows it replaced; only their buckets are rebuilt.
+        """
+        incoming = newest_per_batch(deliveries)
+        versions = incoming.groupBy("batch_id").agg(F.max("received_at").alias("received_at"))
+        contrib = self._contrib()
+        if contrib is not None:
+            stored = contrib.groupBy("batch_id").agg(F.max("received_at").alias("stored_at"))
+            versions = (versions.join(stored, "batch_id", "left")
+                        .filter(F.col("stored_at").isNull() | (F.col("received_at") >= F.col("stored_at"))))
+        batches = [r["batch_id"] for r in versions.select("batch_id").collect()]
+        if not batches:
+            return []
+        replaced = set()
+        if contrib is not None:
+            replaced = {r[0] for r in contrib.filter(F.col("batch_id").isin(batches))
+                        .select("bucket").distinct().collect()}
+        new = contributions(incoming.filter(F.col("batch_id").isin(batches)), self.buckets)
         overwrite_partitions(new, self.contrib_path, ["batch_id"])
-        self._rebuild_buckets(sorted(replaced | buckets_of_batch()))
-        return True
+        written = {r[0] for r in self._contrib().filter(F.col("batch_id").isin(batches))
+                   .select("bucket").distinct().collect()}
+        self._rebuild_buckets(sorted(replaced | written))
+        return batches
 
     def _rebuild_buckets(self, buckets: list[int] | None) -> None:
         contrib = read_table(self.spark, self.contrib_path)
