@@ -81,3 +81,19 @@ def test_kmeans_recovers_planted_groups_and_names_by_spend(spark):
     assert len(pairs) == 4 and len({p["Segment"] for p in pairs}) == 4
     names = {r["truth"]: r["SegmentName"] for r in named.select("truth", "SegmentName").distinct().collect()}
     assert names == {3: "Champions", 1: "Loyal", 2: "At-Risk", 0: "Lost"}
+
+
+def test_tuning_uses_shared_folds_and_refits_the_best(spark):
+    cust = planted_customers(spark, n=300)
+    split = stratified_split(cust, folds=3)
+    train = split.filter(F.col("split") == "train")
+    folds = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}
+    assert set(folds) == {0, 1, 2} and max(folds.values()) - min(folds.values()) <= 2
+    # two made-up settings: a stump with few rounds and a deeper model
+    grid = spark.createDataFrame([(1, 1, 5, 0.1, 0.8, 1.0), (2, 3, 20, 0.1, 0.9, 0.8)],
+                                 "config_id int, max_depth int, n_estimators int, learning_rate double, "
+                                 "subsample double, colsample_bytree double")
+    rows, best = ch.tune_churn(train, grid, folds=3, parallelism=2)
+    assert [r[0] for r in rows] == [1, 2] and all(0.5 < r[-1] <= 1.0 for r in rows)
+    chosen = max(rows, key=lambda r: (r[-1], -r[0]))
+    assert best.stages[-1].getNumTrees == chosen[2]
