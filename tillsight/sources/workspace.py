@@ -53,3 +53,18 @@ def run_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
 
     tag = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return workspace_path(spark, f"run-{tag}", *parts)
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, table: str = "invoice_lines") -> str:
+    """Hash of a table's files (names, sizes, modification times): changes whenever the input does."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{table}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = []
+    it = fs.listFiles(path, True)
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.md5("|".join(sorted(parts)).encode()).hexdigest()[:16]
