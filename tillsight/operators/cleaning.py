@@ -54,6 +54,21 @@ CLEAN_COLUMNS = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDa
                  "UnitPrice", "CustomerID", "Country", "TotalAmount")
 
 
+def drop_missing(tx: DataFrame) -> DataFrame:
+    """Drop lines without a customer or a product description."""
+    return tx.filter(F.col("CustomerID").isNotNull() & F.col("Description").isNotNull())
+
+
+def keep_purchases(tx: DataFrame) -> DataFrame:
+    """Keep positive quantities at positive prices; zeros and nulls go too."""
+    return tx.filter((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0))
+
+
+def normalize_types(tx: DataFrame) -> DataFrame:
+    """CustomerID text to bigint (raising on text that is no whole number)."""
+    return tx.withColumn("CustomerID", parse_customer_id(F.col("CustomerID")))
+
+
 def clean_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid purchases with CustomerID as bigint and TotalAmount added.
 

@@ -48,6 +48,11 @@ def window_tag(w: Windows = DEFAULT_WINDOWS):
             .when(in_label_window(w), F.lit("label")))
 
 
+def split_windows(tx: DataFrame, w: Windows = DEFAULT_WINDOWS) -> tuple[DataFrame, DataFrame]:
+    """Feature-window lines and label-window lines (inclusive timestamp bounds)."""
+    return tx.filter(in_feature_window(w)), tx.filter(in_label_window(w))
+
+
 def window_summary(tx: DataFrame, w: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Lines, customers and date range per window; an empty window still appears."""
     tagged = tx.select(window_tag(w).alias("window_name"), "CustomerID", "InvoiceDate")

@@ -39,9 +39,14 @@ BLOCK_SHIFT = 32
 
 
 def ownership_edges(tx: DataFrame, cust: DataFrame, item: str = "Description") -> DataFrame:
-    """Distinct (CustomerID, item) pairs of customer-table customers, from lines of all dates."""
-    return (tx.join(cust.select("CustomerID"), "CustomerID", "left_semi")
-            .select("CustomerID", F.col(item).alias("item")).distinct())
+    """Distinct (CustomerID, item) pairs of customer-table customers, from lines of all dates.
+
+    Lines are deduplicated before the membership join: the distinct runs with
+    map-side combining and shuffles on (customer, item), so a customer holding a
+    large share of all lines reaches the join as at most one row per product.
+    """
+    pairs = tx.select("CustomerID", F.col(item).alias("item")).distinct()
+    return pairs.join(cust.select("CustomerID"), "CustomerID", "left_semi")
 
 
 def index_catalog(edges: DataFrame, block_items: int | None = None) -> DataFrame:
