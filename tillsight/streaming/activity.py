@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight.sources import read_table
 from tillsight.streaming.deliveries import newest_per_batch
-from tillsight.streaming.merge import overwrite_partitions, table_exists
+from tillsight.streaming.merge import overwrite_partitions, record_versions, stored_versions, table_exists
 
 ACTIVITY_COLUMNS = ("CustomerID", "first_purchase", "last_purchase", "invoices", "lines", "spend",
                     "last_batch_id")
@@ -72,18 +72,19 @@ class ActivityTable:
         Only each batch's newest delivery counts, and only when it is at least as
         new as the stored one, so replays change nothing.  Returns the batches
         written.  Customers are touched when they appear in a written batch or in
-        the rows it replaced; only their buckets are rebuilt.
+        the rows it replaced; only their buckets are rebuilt.  Batch versions
+        live in a one-row-per-batch side table, so no check scans the
+        contributions.
         """
         incoming = newest_per_batch(deliveries)
-        versions = incoming.groupBy("batch_id").agg(F.max("received_at").alias("received_at"))
-        contrib = self._contrib()
-        if contrib is not None:
-            stored = contrib.groupBy("batch_id").agg(F.max("received_at").alias("stored_at"))
-            versions = (versions.join(stored, "batch_id", "left")
-                        .filter(F.col("stored_at").isNull() | (F.col("received_at") >= F.col("stored_at"))))
-        batches = [r["batch_id"] for r in versions.select("batch_id").collect()]
+        offered = [(r["batch_id"], r["received_at"]) for r in
+                   incoming.groupBy("batch_id").agg(F.max("received_at").alias("received_at")).collect()]
+        stored = dict(stored_versions(self.spark, self.contrib_path))
+        chosen = [(b, r) for b, r in offered if b not in stored or stored[b] is None or r >= stored[b]]
+        batches = [b for b, _ in chosen]
         if not batches:
             return []
+        contrib = self._contrib()
         replaced = set()
         if contrib is not None:
             replaced = {r[0] for r in contrib.filter(F.col("batch_id").isin(batches))
@@ -93,6 +94,7 @@ class ActivityTable:
         written = {r[0] for r in self._contrib().filter(F.col("batch_id").isin(batches))
                    .select("bucket").distinct().collect()}
         self._rebuild_buckets(sorted(replaced | written))
+        record_versions(self.spark, self.contrib_path, chosen)
         return batches
 
     def _rebuild_buckets(self, buckets: list[int] | None) -> None:

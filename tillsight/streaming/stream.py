@@ -32,10 +32,9 @@ def run_clean_stream(spark: SparkSession, stream: DataFrame, table: str, checkpo
     """Clean every delivery into ``table`` (and optionally monthly revenue) until the input is drained."""
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        cleaned = clean_feed(batch)
-        merge_deliveries(spark, cleaned, table)
+        written = merge_deliveries(spark, clean_feed(batch), table)
         if revenue_table:
-            update_monthly_revenue(spark, table, revenue_table, cleaned.select("batch_id").distinct())
+            update_monthly_revenue(spark, table, revenue_table, [b for b, _ in written])
 
     query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -43,13 +42,13 @@ def run_clean_stream(spark: SparkSession, stream: DataFrame, table: str, checkpo
 
 
 def update_monthly_revenue(spark: SparkSession, lines_table: str, revenue_table: str,
-                           batches: DataFrame) -> None:
+                           batches: list[int]) -> None:
     """Recompute the revenue contribution of the given batches and replace their partitions.
 
     Contributions are per (batch, country, month); totals are their sums, so a
     replaced batch drops its old share and late lines land in their own month.
     """
-    ids = [r[0] for r in batches.collect()]
+    ids = list(batches)
     if not ids:
         return
     lines = read_table(spark, lines_table).filter(F.col("batch_id").isin(ids))
