@@ -43,6 +43,10 @@ def workspace_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([_root(spark), "tillsight", *parts])
 
 
+# Version of the stage-table layout; a new layout never reads folders written by an older one.
+LAYOUT_VERSION = 3
+
+
 def run_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Workspace path of an output derived from the tables in ``data_dir``.
 
@@ -52,7 +56,7 @@ def run_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     import hashlib
 
     tag = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return workspace_path(spark, f"run-{tag}", *parts)
+    return workspace_path(spark, f"v{LAYOUT_VERSION}", f"run-{tag}", *parts)
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, table: str = "invoice_lines") -> str:
