@@ -103,7 +103,8 @@ class ActivityTable:
             if not buckets:
                 return
             contrib = contrib.filter(F.col("bucket").isin(buckets))
-        overwrite_partitions(activity_from(contrib), self.activity_path, ["bucket"])
+        # one writer per bucket keeps one file per bucket partition
+        overwrite_partitions(activity_from(contrib).repartition("bucket"), self.activity_path, ["bucket"])
 
     def read(self) -> DataFrame:
         return read_table(self.spark, self.activity_path).select(*ACTIVITY_COLUMNS)
