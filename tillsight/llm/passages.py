@@ -15,7 +15,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import add_columns, text_slices
@@ -27,6 +27,7 @@ from tillsight.llm.words import WHITE_SPACE, Words, mixed
 PARAGRAPH, SHINGLE, WITHIN = 20, 5, 28
 #: Bytes that stand for a word when passages are compared.
 CODE = 2
+_BANDS = 0x9E3779B97F4A7C15
 
 
 def bands_for(similarity: float, recall: float) -> int:
@@ -45,15 +46,15 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _paragraphs(words: Words, bands: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where paragraphs begin, and the MinHash values of each.
+    """MinHash values of all paragraphs, each once, and the places of the shingles that give them.
 
-    They begin at the lowest shingle of any ``WITHIN`` neighbours in a text.
+    Paragraphs begin at the lowest shingle of any ``WITHIN`` neighbours in a text.
     """
     place, code = words.runs(SHINGLE)
     shingles = np.full(len(words.code), np.uint64(0))
     shingles[place] = np.maximum(code, np.uint64(1))
     if len(shingles) < PARAGRAPH + WITHIN:
-        return np.empty(0, np.int64), np.empty((0, bands), np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
     low = _lowest(shingles, WITHIN)  # 0 where a shingle would reach into the next text
     chosen = np.zeros(len(shingles), np.uint64)
     reach = np.concatenate([np.zeros(WITHIN - 1, np.uint64), low, np.zeros(WITHIN - 1, np.uint64)])
@@ -63,11 +64,20 @@ def _paragraphs(words: Words, bands: int) -> tuple[np.ndarray, np.ndarray]:
     at = np.flatnonzero(begin)
     at = at[at + PARAGRAPH <= words.first[words.row[at] + 1]]
     own = shingles[at[:, None] + np.arange(PARAGRAPH - SHINGLE + 1)]
-    return at, np.stack([mixed(own ^ np.uint64(0x9E3779B97F4A7C15 * (b + 1) % (1 << 64))).min(axis=1) for b in range(bands)], axis=1)
+    found = []
+    for band in range(bands):
+        values = mixed(own ^ np.uint64(_BANDS * (band + 1) % (1 << 64)))
+        least = values.argmin(axis=1)
+        # neighbours overlap, so they often have the same lowest shingle
+        chosen, first = np.unique(at + least, return_index=True)
+        found.append((chosen, values[first, least[first]]))
+    place = np.concatenate([f[0] for f in found])
+    order = np.argsort(place, kind="stable")
+    return place[order], np.concatenate([f[1] for f in found])[order]
 
 
 def _read(docs: DataFrame, bands: int) -> DataFrame:
-    """Each document's words as short codes, where its paragraphs begin, and their MinHash values."""
+    """Each document's words as short codes, and the MinHash values of its paragraphs with their places."""
 
     def start():
         def compute(batch: pa.RecordBatch) -> list:
@@ -80,7 +90,7 @@ def _read(docs: DataFrame, bands: int) -> DataFrame:
                 codes.extend(short[CODE * a:CODE * b] for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True))
                 lists = pa.array(edge.astype(np.int32))
                 places.append(pa.ListArray.from_arrays(lists, pa.array((at - words.first[words.row[at]]).astype(np.int32))))
-                keys.append(pa.ListArray.from_arrays(pa.array((edge * bands).astype(np.int32)), pa.array(values.ravel().view(np.int64))))
+                keys.append(pa.ListArray.from_arrays(lists, pa.array(values.view(np.int64))))
             return [codes, pa.concat_arrays(places), pa.concat_arrays(keys)] if codes else [[], [], []]
 
         return compute
@@ -128,17 +138,22 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8,
     without doc_id or text are left out.
     """
     read = stored(_read(docs, bands_for(similarity, recall)), "paragraphs")
-    bands = bands_for(similarity, recall)
     paragraphs = (read.select("doc_id", "places", F.posexplode("keys").alias("n", "key"))
-                  .select("key", "doc_id", F.expr(f"places[int(n / {bands})]").alias("place")))
-    shared = (paragraphs.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last"))
-              .filter("last > source.doc_id").select("key", F.col("source.doc_id").alias("source_id"), F.col("source.place").alias("source_place")))
-    runs = (paragraphs.join(shared, "key").filter("doc_id > source_id")
-            .groupBy("doc_id", "source_id", (F.col("place") - F.col("source_place")).alias("shift"))
+                  .select("key", "doc_id", F.expr("places[n]").alias("place")))
+    shared = stored(paragraphs.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last"))
+                    .filter("last > source.doc_id")
+                    .select("key", F.col("source.doc_id").alias("source_id"), F.col("source.place").alias("source_place")), "shared")
+    likes = (paragraphs.join(shared, "key").filter("doc_id > source_id")
+             .select("doc_id", "place", "source_id", (F.col("place") - F.col("source_place")).alias("shift")).distinct())
+    # of several earlier documents with a paragraph's like, the one that has most of the document
+    together = F.count("*").over(Window.partitionBy("doc_id", "source_id", "shift"))
+    runs = (likes.withColumn("together", together).groupBy("doc_id", "place")
+            .agg(F.max(F.struct("together", (-F.col("source_id")).alias("earliest"), "shift")).alias("best"))
+            .groupBy("doc_id", (-F.col("best.earliest")).alias("source_id"), F.col("best.shift").alias("shift"))
             .agg(F.min("place").alias("low"), F.max("place").alias("high")))
     # both documents' words around the run, as far as the shorter side goes
     start = F.greatest(F.col("low") - least, F.lit(0), F.col("shift"))
-    runs = stored(runs.withColumn("start", start).withColumn("size", F.col("high") + PARAGRAPH + least - F.col("start")), "runs")
+    runs = stored(runs.withColumn("start", start).withColumn("size", F.col("high") + SHINGLE + least - F.col("start")), "runs")
     part = f"substring(words, {CODE} * ({{}}) + 1, {CODE} * size)"
     theirs = read.select(F.col("doc_id").alias("source_id"), "words")
     pairs = (runs.join(theirs, "source_id").withColumn("other", F.expr(part.format("start - shift"))).drop("words")
