@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
+#: Texts that are worked on together; arrays of eight bytes for each of theirs have to fit in memory.
+SLICE_BYTES = 1_000_000
 
 
 def add_columns(df: DataFrame, ddl: str, start: Callable[[], Callable[[pa.RecordBatch], list]]) -> DataFrame:

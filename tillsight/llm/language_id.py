@@ -115,7 +115,7 @@ def language_predictions(docs: DataFrame, examples: DataFrame, text: str = "text
     def start():
         def compute(batch: pa.RecordBatch) -> list:
             best, score = [], [np.empty(0)]
-            for texts in text_slices(batch.column(text), 1 << 20):
+            for texts in text_slices(batch.column(text)):
                 if model is None:
                     best.extend([0] * len(texts))
                     score.append(np.zeros(len(texts)))

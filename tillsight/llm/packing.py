@@ -30,6 +30,22 @@ NUMBERED = 1 << 17
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long,ids:array<int>>>"
 
 
+def _cut(tokens: np.ndarray, stop: np.ndarray, size: int, with_ids: bool) -> pa.ListArray:
+    """Pieces of each document's tokens, which end at ``stop``."""
+    length = np.diff(stop, prepend=0)
+    count = -(-length // size)
+    edge = np.concatenate([[0], np.cumsum(count)])
+    turn = np.arange(edge[-1]) - np.repeat(edge[:-1], count)
+    start = np.repeat(stop - length, count) + turn * size
+    sizes = np.minimum(size, np.repeat(stop, count) - start)
+    crc = [zlib.crc32(tokens[a:b]) for a, b in zip(start.tolist(), (start + sizes).tolist(), strict=True)]
+    ids = (pa.ListArray.from_arrays(pa.array(np.append(start, len(tokens)).astype(np.int32)), pa.array(tokens.view(np.int32)))
+           if with_ids else pa.nulls(len(turn), pa.list_(pa.int32())))
+    fields = [pa.array(turn.astype(np.int32)), pa.array(turn * size), pa.array(sizes), pa.array(crc, pa.int64()), ids]
+    pieces = pa.StructArray.from_arrays(fields, ["piece", "start", "length", "ids_crc32", "ids"])
+    return pa.ListArray.from_arrays(pa.array(edge.astype(np.int32)), pieces)
+
+
 def token_pieces(docs: DataFrame, size: int = 2048, vocabulary: str = "word_bpe_49k.json",
                  folder: str | None = None, with_ids: bool = False, end: int = 0) -> DataFrame:
     """The tokens of each text and an ``end`` token, in pieces of at most ``size``.
@@ -45,20 +61,15 @@ def token_pieces(docs: DataFrame, size: int = 2048, vocabulary: str = "word_bpe_
         lexicon, specials = worker_lexicon(path), special_strings(path)
 
         def compute(batch: pa.RecordBatch) -> list:
-            out = []
+            out = [_cut(np.empty(0, "<u4"), np.empty(0, np.int64), size, with_ids)]
             for texts in text_slices(batch.column("text")):
                 # special tokens inside texts hold marks, and only count as they are spelled
                 plain = not any(s.lower() in texts.data.tobytes().lower() for s in specials)
                 words = Words(texts, WHITE_SPACE, lower=plain, marks_apart=plain)
                 places = lexicon.find(words.code, words.data, words.start, words.stop)
-                stop = np.concatenate([[0], np.cumsum(lexicon.sizes(places))])[words.first].tolist()
-                tokens = lexicon.tokens(places).astype("<u4")
-                for a, b in zip(stop[:-1], stop[1:], strict=True):
-                    ids = np.append(tokens[a:b], np.uint32(end))
-                    cuts = [ids[at:at + size] for at in range(0, len(ids), size)]
-                    out.append([{"piece": i, "start": i * size, "length": len(c), "ids_crc32": zlib.crc32(c),
-                                 "ids": c if with_ids else None} for i, c in enumerate(cuts)])
-            return [out]
+                stop = np.concatenate([[0], np.cumsum(lexicon.sizes(places))])[words.first[1:]]
+                out.append(_cut(np.insert(lexicon.tokens(places).astype("<u4"), stop, end), stop + np.arange(1, len(stop) + 1), size, with_ids))
+            return [pa.concat_arrays(out)]
 
         return compute
 

@@ -11,7 +11,7 @@ from itertools import chain
 import numpy as np
 
 #: Distinct strings that a Python worker remembers; beyond that it starts anew.
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
 _SHELF = "tillsight_worker_memory"
 
 
