@@ -29,3 +29,14 @@ def test_similarity_and_scores_independent_of_blocks(spark, sf_small):
         return sorted((r["CustomerID"], r["rank"], r["item"], round(r["score"], 9)) for r in df.collect())
 
     assert rows(a) == rows(b)
+
+
+def test_tied_items_go_by_name_for_any_block_size(spark):
+    # the second customer owns 60 items that the first has no link to, so all of them tie at 0
+    owned = [(1, "own")] + [(2, f"item {i:03d}") for i in range(60)]
+    edges = spark.createDataFrame(owned, "CustomerID long, item string").cache()
+    first = spark.createDataFrame([(1,)], "CustomerID long")
+    for block_items in (None, 7):
+        catalog = simi.index_catalog(edges, block_items=block_items)
+        top = rec.top_unowned(edges, catalog, simi.item_similarity(edges, catalog), first, 5)
+        assert [r["item"] for r in top.orderBy("rank").collect()] == [f"item {i:03d}" for i in range(5)]
