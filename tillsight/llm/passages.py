@@ -153,24 +153,29 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8,
             .agg(F.min("place").alias("low"), F.max("place").alias("high")))
     # both documents' words around the run, as far as the shorter side goes
     start = F.greatest(F.col("low") - least, F.lit(0), F.col("shift"))
-    runs = stored(runs.withColumn("start", start).withColumn("size", F.col("high") + SHINGLE + least - F.col("start")), "runs")
-    part = f"substring(words, {CODE} * ({{}}) + 1, {CODE} * size)"
+    # in one row for each pair of documents, with as many runs as the later one has paragraphs at most
+    pairs = stored(runs.withColumn("start", start).withColumn("size", F.col("high") + SHINGLE + least - F.col("start"))
+                   .groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("start", "shift", "size")).alias("runs")), "runs")
+    part = f"transform(runs, r -> substring(words, {CODE} * ({{}}) + 1, {CODE} * r.size))"
     theirs = read.select(F.col("doc_id").alias("source_id"), "words")
-    pairs = (runs.join(theirs, "source_id").withColumn("other", F.expr(part.format("start - shift"))).drop("words")
-             .join(read.select("doc_id", "text_code", "words"), "doc_id").withColumn("own", F.expr(part.format("start"))).drop("words"))
+    pairs = (pairs.join(theirs, "source_id").withColumn("other", F.expr(part.format("r.start - r.shift"))).drop("words")
+             .join(read.select("doc_id", "text_code", "words"), "doc_id").withColumn("own", F.expr(part.format("r.start"))).drop("words"))
 
     def compare():
         def compute(batch: pa.RecordBatch) -> list:
             found = []
-            for own, other, at in zip(batch.column("own"), batch.column("other"), batch.column("start").to_pylist(), strict=True):
-                own, other = np.frombuffer(own.as_buffer(), "<u2"), np.frombuffer(other.as_buffer(), "<u2")
-                size = min(len(own), len(other))
-                found.append([{"first": at + a, "words": b - a} for a, b in _same(own[:size], other[:size], least, similarity)])
+            for owns, others, starts in zip(*(batch.column(c) for c in ("own", "other", "starts")), strict=True):
+                passages = set()
+                for own, other, at in zip(owns.values, others.values, starts.as_py(), strict=True):
+                    own, other = np.frombuffer(own.as_buffer(), "<u2"), np.frombuffer(other.as_buffer(), "<u2")
+                    size = min(len(own), len(other))
+                    passages.update((at + a, b - a) for a, b in _same(own[:size], other[:size], least, similarity))
+                found.append([{"first": a, "words": n} for a, n in sorted(passages)])
             return [found]
 
         return compute
 
-    passages = stored(add_columns(pairs.select("doc_id", "text_code", "source_id", "start", "own", "other"),
+    passages = stored(add_columns(pairs.select("doc_id", "text_code", "source_id", F.col("runs.start").alias("starts"), "own", "other"),
                                   "found array<struct<first:int,words:int>>", compare)
                       .select("doc_id", "text_code", "source_id", F.inline("found")).distinct(), "passages")
     roots = connected_components(passages.select(F.col("doc_id").alias("a"), F.col("source_id").alias("b")))
