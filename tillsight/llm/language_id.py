@@ -18,6 +18,8 @@ from tillsight.llm.gated import Adam, Runner, backward, forward, new_unit
 
 #: Bytes that are read together; each window starts from an empty state.
 WINDOW = 128
+#: Windows that are read side by side, which bounds the memory for long texts.
+ABREAST = 4096
 SIZE = 8
 #: About how many documents of a language a model is fitted on, and how many languages it knows.
 FITTED, LANGUAGES = 400, 200
@@ -76,22 +78,29 @@ def fit(texts: list[str], labels: np.ndarray, languages: int) -> dict[str, dict
 def probabilities(texts: Texts, model: dict) -> np.ndarray:
     """Mean over each text's bytes of the probability of each language; zeros for an empty text."""
     table, row, length = _windows(texts)
+    total = np.concatenate([_window_sums(table[at:at + ABREAST], length[at:at + ABREAST], model)
+                            for at in range(0, max(len(row), 1), ABREAST)])
+    pooled = np.stack([np.bincount(row, column, len(texts)) for column in total.T], axis=1)
+    return pooled / np.maximum(np.diff(texts.offsets), 1)[:, None]
+
+
+def _window_sums(table: np.ndarray, length: np.ndarray, model: dict) -> np.ndarray:
+    """Sum over each window's bytes of the probability of each language."""
     columns = np.ascontiguousarray(table.T)
     languages = len(model["bias"])
-    scores = np.empty((WINDOW, len(row), languages), np.float32)
-    state, runner = np.zeros((len(row), SIZE), np.float32), Runner(model["ahead"])
+    scores = np.empty((WINDOW, len(table), languages), np.float32)
+    state, runner = np.zeros((len(table), SIZE), np.float32), Runner(model["ahead"])
     for t in range(WINDOW):
         state = runner.step(columns[t], state)
         scores[t] = state @ model["out"][:SIZE]
     state, runner = np.zeros_like(state), Runner(model["back"])
-    total = np.zeros((len(row), languages), np.float32)
+    total = np.zeros((len(table), languages), np.float32)
     for t in range(WINDOW - 1, -1, -1):
         state = runner.step(columns[t], state)
         chance = np.exp(scores[t] + state @ model["out"][SIZE:] + model["bias"])
         chance *= ((length > t) / (chance @ np.ones(languages, np.float32)))[:, None]
         total += chance
-    pooled = np.stack([np.bincount(row, total[:, k], len(texts)) for k in range(languages)], axis=1)
-    return pooled / np.maximum(np.diff(texts.offsets), 1)[:, None]
+    return total
 
 
 def language_predictions(docs: DataFrame, examples: DataFrame, text: str = "text") -> DataFrame:
