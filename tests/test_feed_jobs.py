@@ -15,6 +15,7 @@ from tillsight.plans.common import customers
 from tillsight.sources import read_line_feed, read_table, write_table
 from tillsight.sources.tables import CLEAN_SCHEMA, RAW_SCHEMA
 from tillsight.streaming import deliveries as dl
+from tillsight.streaming.merge import merged_rows
 from tillsight.streaming.stream import feed_stream, monthly_totals, run_clean_stream
 
 
@@ -35,13 +36,13 @@ def test_stream_replaces_redeliveries_and_survives_restart(spark, sf_small):
             os.utime(os.path.join(path, name), (1_000_000 + i, 1_000_000 + i))
     work = tempfile.mkdtemp(prefix="feed-out-")
     table, revenue, ckpt = f"{work}/lines", f"{work}/monthly", f"{work}/ckpt"
-    stream = feed_stream(spark, f"{folder}/*", "*.parquet", max_files_per_trigger=1)
+    stream = feed_stream(spark, f"{folder}/*", max_files_per_trigger=1)
     run_clean_stream(spark, stream, table, ckpt, revenue)
-    got = read_table(spark, table).select("batch_id", *CLEAN_COLUMNS)
+    got = merged_rows(spark, table).select("batch_id", *CLEAN_COLUMNS)
     assert _rows(got) == _rows(expected)
     # a restart on the same checkpoint neither loses nor repeats rows
-    run_clean_stream(spark, feed_stream(spark, f"{folder}/*", "*.parquet", 1), table, ckpt, revenue)
-    assert _rows(read_table(spark, table).select("batch_id", *CLEAN_COLUMNS)) == _rows(expected)
+    run_clean_stream(spark, feed_stream(spark, f"{folder}/*", 1), table, ckpt, revenue)
+    assert _rows(merged_rows(spark, table).select("batch_id", *CLEAN_COLUMNS)) == _rows(expected)
     totals = monthly_totals(spark, revenue)
     direct = (expected.groupBy("Country", F.trunc(F.col("InvoiceDate").cast("date"), "month").alias("ds"))
               .agg(F.sum("TotalAmount").cast("double").alias("revenue"), F.count(F.lit(1)).alias("lines")))
@@ -84,9 +85,9 @@ def test_activity_upsert_one_by_one_equals_all_at_once(spark, sf_small):
     from tillsight.plans.common import clean
     from tillsight.streaming.activity import ActivityTable
 
-    feed = dl.clean_feed(read_line_feed(spark, sf_small))
+    feed = read_line_feed(spark, sf_small)
     order = feed.select(*dl.FEED_KEYS).distinct().orderBy("received_at", "batch_id").collect()
-    one = ActivityTable(spark, tempfile.mkdtemp(prefix="act-one-"), buckets=16)
+    one = ActivityTable(spark, tempfile.mkdtemp(prefix="act-one-"))
     one.initialise(clean(spark, sf_small))
     for d in order:
         one.upsert(feed.filter((F.col("batch_id") == d["batch_id"]) & (F.col("received_at") == d["received_at"])))
@@ -94,7 +95,43 @@ def test_activity_upsert_one_by_one_equals_all_at_once(spark, sf_small):
     # replaying the earliest delivery of a re-delivered batch must change nothing
     one.upsert(feed.filter((F.col("batch_id") == order[0]["batch_id"]) & (F.col("received_at") == order[0]["received_at"])))
     assert _rows(one.read()) == first
-    many = ActivityTable(spark, tempfile.mkdtemp(prefix="act-all-"), buckets=16)
+    many = ActivityTable(spark, tempfile.mkdtemp(prefix="act-all-"))
     many.initialise(clean(spark, sf_small))
     many.upsert(feed)
     assert _rows(many.read()) == first
+
+
+def test_rejected_redelivery_replaces_its_batch_and_later_parts_are_read(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tillsight.plans import feed as jobs
+    from tillsight.sources import FEED_SCHEMA
+
+    def line(batch, day, customer, price="2.0000"):
+        # made-up lines
+        return (batch, dt.datetime(2012, 1, day), f"{batch}{customer}", "A", "MUG", 1, dt.datetime(2012, 1, 1),
+                Decimal(price), customer, "France")
+
+    folder = tempfile.mkdtemp(prefix="feed-parts-")
+    spark.createDataFrame([line(0, 1, "7")[2:]], RAW_SCHEMA).write.parquet(f"{folder}/invoice_lines.parquet")
+
+    def deliver(*lines):
+        spark.createDataFrame(lines, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/line_feed.parquet")
+
+    def results():
+        merged = jobs.feed_merge_upsert(spark, folder)
+        assert dict(merged.dtypes)["batch_id"] == "bigint"
+        return (sorted(str(r["batch_id"]) for r in merged.collect()),
+                sorted(r["batch_id"] for r in jobs.feed_clean_stream(spark, folder).collect()),
+                [r["lines"] for r in jobs.stream_monthly_revenue(spark, folder).collect()],
+                sorted(r["CustomerID"] for r in jobs.customer_activity_upsert(spark, folder).collect()))
+
+    deliver(line(1, 9, "8"), line(2, 16, "9"))
+    assert results() == (["1", "2", "None"], [1, 2], [2], [7, 8, 9])
+    deliver(line(1, 10, "8", "0.0000"))
+    assert results() == (["2", "None"], [2], [1], [7, 9])
+    deliver(line(2, 17, "9", "0.0000"))
+    assert results() == (["None"], [], [], [7])
+    spark.createDataFrame([line(0, 1, "6")[2:]], RAW_SCHEMA).write.mode("append").parquet(f"{folder}/invoice_lines.parquet")
+    assert results() == (["None", "None"], [], [], [6, 7])

@@ -65,6 +65,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.format(fmt).load(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a table was written to ``path`` completely, which Spark marks with a file."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
     """Replace the table at ``path`` with ``df``.
 

@@ -44,18 +44,19 @@ def workspace_path(spark: SparkSession, *parts: str) -> str:
 
 
 # Version of the stage-table layout; a new layout never reads folders written by an older one.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def run_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Workspace path of an output derived from the tables in ``data_dir``.
 
     Outputs of different inputs never overwrite each other, and a rerun on the
-    same input finds its own earlier output (which restarts rely on).
+    same input finds its own earlier output (which restarts rely on).  Changed
+    invoice lines count as another input.
     """
     import hashlib
 
-    tag = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.md5(f"{data_dir.rstrip('/')} {input_fingerprint(spark, data_dir)}".encode()).hexdigest()[:12]
     return workspace_path(spark, f"v{LAYOUT_VERSION}", f"run-{tag}", *parts)
 
 
@@ -66,6 +67,8 @@ def input_fingerprint(spark: SparkSession, data_dir: str, table: str = "invoice_
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{table}.parquet")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return ""
     parts = []
     it = fs.listFiles(path, True)
     while it.hasNext():

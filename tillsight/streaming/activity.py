@@ -1,110 +1,83 @@
 """A per-customer activity table kept current by upserting feed deliveries.
 
-Lines are reduced to invoice-level contributions (customer, batch, invoice),
-stored partitioned by batch so a re-delivery replaces its batch's share.  An
-upsert writes the pending deliveries' batches in one job, then recomputes only
-the customer buckets they touched (customers in the new rows or in the rows
-they replaced) from the contributions; all other buckets stay untouched.
+Lines are reduced to invoice-level contributions (customer, batch, invoice), stored
+by delivery.  An upsert recomputes only customers with contributions in deliveries
+that came or were replaced since the last finished table; the others are carried
+over.  Each upsert writes a new table and lists it when it is complete, so a stop at
+any step is made up for by the next run and tables read earlier stay readable.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.sources import read_table
-from tillsight.streaming.deliveries import newest_per_batch
-from tillsight.streaming.merge import overwrite_partitions, record_versions, stored_versions, table_exists
+from tillsight.sources import read_table, table_exists, write_table
+from tillsight.streaming.deliveries import clean_feed
+from tillsight.streaming.merge import current_deliveries, merge_base, merge_deliveries, merged_rows, stored_rows
 
 ACTIVITY_COLUMNS = ("CustomerID", "first_purchase", "last_purchase", "invoices", "lines", "spend",
                     "last_batch_id")
-BASE_BATCH = -1
-
 
-def customer_bucket(buckets: int):
-    return F.pmod(F.xxhash64("CustomerID"), F.lit(buckets)).cast("int")
 
-
-def contributions(lines: DataFrame, buckets: int) -> DataFrame:
-    """Invoice-level sums of clean lines: one row per (batch, customer, invoice)."""
-    return (lines.groupBy("batch_id", "CustomerID", "InvoiceNo")
+def contributions(lines: DataFrame) -> DataFrame:
+    """Invoice-level sums of clean lines: one row per (delivery, customer, invoice)."""
+    return (lines.groupBy("batch_id", "received_at", "CustomerID", "InvoiceNo")
             .agg(F.min("InvoiceDate").alias("first_ts"), F.max("InvoiceDate").alias("last_ts"),
-                 F.count(F.lit(1)).alias("lines"), F.sum("TotalAmount").alias("spend"),
-                 F.max("received_at").alias("received_at"))
-            .withColumn("bucket", customer_bucket(buckets)))
+                 F.count(F.lit(1)).alias("lines"), F.sum("TotalAmount").alias("spend")))
 
 
 def activity_from(contrib: DataFrame) -> DataFrame:
-    """Customer activity from invoice-level contributions (base lines carry batch -1)."""
-    batch = F.when(F.col("batch_id") != BASE_BATCH, F.col("batch_id"))
-    return (contrib.groupBy("bucket", "CustomerID")
+    """Customer activity from invoice-level contributions (base lines have no batch)."""
+    return (contrib.groupBy("CustomerID")
             .agg(F.min("first_ts").alias("first_purchase"), F.max("last_ts").alias("last_purchase"),
                  F.countDistinct("InvoiceNo").cast("bigint").alias("invoices"),
                  F.sum("lines").cast("bigint").alias("lines"), F.sum("spend").cast("double").alias("spend"),
-                 F.max(batch).cast("bigint").alias("last_batch_id")))
+                 F.max("batch_id").alias("last_batch_id")))
 
 
 class ActivityTable:
     """Paths and upsert steps of the activity table and its contributions."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 256):
-        self.spark, self.buckets = spark, buckets
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
         self.contrib_path = f"{root}/contributions"
-        self.activity_path = f"{root}/activity"
+
+    def _finished(self) -> tuple[int, str] | None:
+        """Number and folder of the last table that was finished."""
+        if not table_exists(self.spark, f"{self.root}/finished"):
+            return None
+        return tuple(read_table(self.spark, f"{self.root}/finished").agg(F.max(F.struct("number", "folder"))).first()[0])
 
     def initialise(self, base_lines: DataFrame) -> None:
         """Load clean lines of the base table once; later runs keep what is stored."""
-        if table_exists(self.spark, self.activity_path):
-            return
-        base = base_lines.withColumn("batch_id", F.lit(BASE_BATCH).cast("bigint")).withColumn(
+        base = base_lines.withColumn("batch_id", F.lit(None).cast("bigint")).withColumn(
             "received_at", F.lit(None).cast("timestamp_ntz"))
-        overwrite_partitions(contributions(base, self.buckets), self.contrib_path, ["batch_id"])
-        self._rebuild_buckets(None)
-
-    def _contrib(self) -> DataFrame | None:
-        if not table_exists(self.spark, self.contrib_path):
-            return None
-        return read_table(self.spark, self.contrib_path)
-
-    def upsert(self, deliveries: DataFrame) -> list[int]:
-        """Upsert pending deliveries (clean feed rows with batch_id and received_at).
-
-        Only each batch's newest delivery counts, and only when it is at least as
-        new as the stored one, so replays change nothing.  Returns the batches
-        written.  Customers are touched when they appear in a written batch or in
-        the rows it replaced; only their buckets are rebuilt.  Batch versions
-        live in a one-row-per-batch side table, so no check scans the
-        contributions.
-        """
-        incoming = newest_per_batch(deliveries)
-        offered = [(r["batch_id"], r["received_at"]) for r in
-                   incoming.groupBy("batch_id").agg(F.max("received_at").alias("received_at")).collect()]
-        stored = dict(stored_versions(self.spark, self.contrib_path))
-        chosen = [(b, r) for b, r in offered if b not in stored or stored[b] is None or r >= stored[b]]
-        batches = [b for b, _ in chosen]
-        if not batches:
-            return []
-        contrib = self._contrib()
-        replaced = set()
-        if contrib is not None:
-            replaced = {r[0] for r in contrib.filter(F.col("batch_id").isin(batches))
-                        .select("bucket").distinct().collect()}
-        new = contributions(incoming.filter(F.col("batch_id").isin(batches)), self.buckets)
-        overwrite_partitions(new, self.contrib_path, ["batch_id"])
-        written = {r[0] for r in self._contrib().filter(F.col("batch_id").isin(batches))
-                   .select("bucket").distinct().collect()}
-        self._rebuild_buckets(sorted(replaced | written))
-        record_versions(self.spark, self.contrib_path, chosen)
-        return batches
-
-    def _rebuild_buckets(self, buckets: list[int] | None) -> None:
-        contrib = read_table(self.spark, self.contrib_path)
-        if buckets is not None:
-            if not buckets:
+        merge_base(self.spark, contributions(base), self.contrib_path)
+
+    def upsert(self, deliveries: DataFrame) -> None:
+        """Upsert raw feed rows; only each batch's newest delivery counts, and replays change nothing."""
+        merge_deliveries(self.spark, deliveries, self.contrib_path, lambda feed: contributions(clean_feed(feed)))
+        now, last = current_deliveries(self.spark, self.contrib_path), self._finished()
+        contrib = merged_rows(self.spark, self.contrib_path)
+        if last is None:
+            activity = activity_from(contrib)
+        else:
+            before = read_table(self.spark, f"{last[1]}/deliveries")
+            changed = now.exceptAll(before).union(before.exceptAll(now))
+            if changed.isEmpty():
                 return
-            contrib = contrib.filter(F.col("bucket").isin(buckets))
-        # one writer per bucket keeps one file per bucket partition
-        overwrite_partitions(activity_from(contrib).repartition("bucket"), self.activity_path, ["bucket"])
+            touched = (stored_rows(self.spark, self.contrib_path).join(changed, "delivery", "left_semi")
+                       .select("CustomerID").distinct())
+            carried = read_table(self.spark, f"{last[1]}/customers").join(touched, "CustomerID", "left_anti")
+            activity = carried.unionByName(activity_from(contrib.join(touched, "CustomerID", "left_semi")))
+        number, folder = (last[0] + 1 if last else 0), f"{self.root}/activity-{uuid4().hex}"
+        write_table(activity, f"{folder}/customers")
+        write_table(now, f"{folder}/deliveries")
+        (self.spark.createDataFrame([(number, folder)], "number bigint, folder string").coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/finished"))
 
     def read(self) -> DataFrame:
-        return read_table(self.spark, self.activity_path).select(*ACTIVITY_COLUMNS)
+        return read_table(self.spark, f"{self._finished()[1]}/customers").select(*ACTIVITY_COLUMNS)

@@ -1,10 +1,9 @@
 """Structured Streaming over the weekly feed.
 
-The feed is read as a file stream with a fixed schema.  Each micro-batch is
-cleaned and merged with ``foreachBatch`` into batch-partitioned tables using
-dynamic partition overwrite, so a re-delivered batch replaces its earlier rows
-and a restarted query (same checkpoint) neither loses nor repeats rows: a
-replayed micro-batch rewrites the same partitions with the same content.
+The feed is read as a file stream with a fixed schema.  Each micro-batch is merged
+with ``foreachBatch`` into tables that keep rows by delivery, so a re-delivered
+batch replaces its earlier rows and a restarted query (same checkpoint) neither
+loses nor repeats rows: a replayed micro-batch replaces its own files.
 """
 
 from __future__ import annotations
@@ -13,18 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions import month_start
-from tillsight.sources import FEED_SCHEMA, read_table
-from tillsight.streaming.deliveries import clean_feed
-from tillsight.streaming.merge import merge_deliveries, overwrite_partitions, table_exists
+from tillsight.sources import FEED_SCHEMA
+from tillsight.streaming.deliveries import FEED_KEYS, clean_feed
+from tillsight.streaming.merge import merge_deliveries, merged_rows
 
 
-def feed_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed deliveries in ``folder`` as a stream (files matching ``glob``)."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", glob)
+def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed deliveries as a stream; ``path`` is a pattern for Parquet files or for folders of them."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def monthly_contributions(feed: DataFrame) -> DataFrame:
+    """Revenue and clean lines that each delivery adds to a country and month."""
+    return (clean_feed(feed).groupBy(*FEED_KEYS, "Country", month_start(F.col("InvoiceDate")).alias("ds"))
+            .agg(F.sum("TotalAmount").alias("revenue"), F.count(F.lit(1)).alias("lines")))
 
 
 def run_clean_stream(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str,
@@ -32,34 +36,16 @@ def run_clean_stream(spark: SparkSession, stream: DataFrame, table: str, checkpo
     """Clean every delivery into ``table`` (and optionally monthly revenue) until the input is drained."""
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        written = merge_deliveries(spark, clean_feed(batch), table)
+        merge_deliveries(spark, batch, table, epoch=epoch_id)
         if revenue_table:
-            update_monthly_revenue(spark, table, revenue_table, [b for b, _ in written])
+            merge_deliveries(spark, batch, revenue_table, monthly_contributions, epoch_id)
 
     query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def update_monthly_revenue(spark: SparkSession, lines_table: str, revenue_table: str,
-                           batches: list[int]) -> None:
-    """Recompute the revenue contribution of the given batches and replace their partitions.
-
-    Contributions are per (batch, country, month); totals are their sums, so a
-    replaced batch drops its old share and late lines land in their own month.
-    """
-    ids = list(batches)
-    if not ids:
-        return
-    lines = read_table(spark, lines_table).filter(F.col("batch_id").isin(ids))
-    contrib = (lines.groupBy("batch_id", "Country", month_start(F.col("InvoiceDate")).alias("ds"))
-               .agg(F.sum("TotalAmount").alias("revenue"), F.count(F.lit(1)).alias("lines")))
-    overwrite_partitions(contrib, revenue_table, ["batch_id"])
-
-
 def monthly_totals(spark: SparkSession, revenue_table: str) -> DataFrame:
     """Running revenue and line counts per country and month over all merged batches."""
-    if not table_exists(spark, revenue_table):
-        return spark.createDataFrame([], "Country string, ds date, revenue double, lines bigint")
-    return (read_table(spark, revenue_table).groupBy("Country", "ds")
+    return (merged_rows(spark, revenue_table).groupBy("Country", "ds")
             .agg(F.sum("revenue").cast("double").alias("revenue"), F.sum("lines").cast("bigint").alias("lines")))
