@@ -70,6 +70,20 @@ def test_passages_inside_other_text(spark):
     assert len(kept) == len(rows) and kept[0] == rows[0][1] and len(kept[1].split()) < 42
 
 
+def test_passages_that_the_earliest_documents_have_in_part(spark):
+    rng = random.Random(4)
+    rows, want = [], set()
+    for i in range(0, 200, 10):
+        parts = [_prose(rng, 15) for _ in range(4)]
+        # the first documents have 45 of the passage's 60 words, or each sentence singly
+        rows += [(i, f"{_prose(rng, 30)} {' '.join(parts[:3])} {_prose(rng, 30)}")]
+        rows += [(i + 1 + k, f"{_prose(rng, 40)} {part} {_prose(rng, 40)}") for k, part in enumerate(parts)]
+        rows += [(i + k, f"{_prose(rng, 10 * k)} {' '.join(parts)} {_prose(rng, 30)}") for k in (6, 7)]
+        want.add((i + 7, i + 6, 70, 60))
+    found = repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.doc_id, r.source_id, r["first"], r.words) for r in found} == want
+
+
 # special tokens and other white space are made up to stand where splitting could go wrong
 ODD = ["It's one,two  three\n\n four.", "a<|endoftext|>b  <|endoftext|> c", "x  y z 中文", None, "", "  ", "tab\t\nend \n"]
 

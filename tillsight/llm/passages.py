@@ -6,6 +6,10 @@ surroundings.  MinHash values of their five-word shingles, in bands, bring like
 paragraphs together.  Each is then compared with the earliest document that has
 its like: side by side from the paragraph outwards, by words and by the exact
 Jaccard similarity of the shingles.
+
+The earliest document with a paragraph may lack the rest of a passage that later
+ones share.  So wherever whole paragraphs occur in several documents, every
+stretch of the least length is looked up too, and its earliest holder has all of it.
 """
 
 from __future__ import annotations
@@ -45,8 +49,8 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _paragraphs(words: Words, bands: int) -> tuple[np.ndarray, np.ndarray]:
-    """MinHash values of all paragraphs, each once, and the places of the shingles that give them.
+def _paragraphs(words: Words, bands: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Places and codes of whole paragraphs, and of the shingles that give their MinHash values, each once.
 
     Paragraphs begin at the lowest shingle of any ``WITHIN`` neighbours in a text.
     """
@@ -54,15 +58,18 @@ def _paragraphs(words: Words, bands: int) -> tuple[np.ndarray, np.ndarray]:
     shingles = np.full(len(words.code), np.uint64(0))
     shingles[place] = np.maximum(code, np.uint64(1))
     if len(shingles) < PARAGRAPH + WITHIN:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return [(np.empty(0, np.int64), np.empty(0, np.uint64))] * 2
     low = _lowest(shingles, WITHIN)  # 0 where a shingle would reach into the next text
     chosen = np.zeros(len(shingles), np.uint64)
     reach = np.concatenate([np.zeros(WITHIN - 1, np.uint64), low, np.zeros(WITHIN - 1, np.uint64)])
     chosen[:] = ~_lowest(~reach, WITHIN)
-    begin = (chosen == shingles) & (shingles > 0)
-    begin[1:] &= shingles[1:] != shingles[:-1]
-    at = np.flatnonzero(begin)
+    at = np.flatnonzero((chosen == shingles) & (shingles > 0))
     at = at[at + PARAGRAPH <= words.first[words.row[at] + 1]]
+    whole = np.zeros(len(at), np.uint64)
+    for k in range(0, PARAGRAPH, SHINGLE):
+        whole = mixed(whole ^ shingles[at + k]) + np.uint64(k)
+    wholes = at, whole
+    at = at[(at == 0) | (shingles[at] != shingles[at - 1])]
     own = shingles[at[:, None] + np.arange(PARAGRAPH - SHINGLE + 1)]
     found = []
     for band in range(bands):
@@ -73,31 +80,72 @@ def _paragraphs(words: Words, bands: int) -> tuple[np.ndarray, np.ndarray]:
         found.append((chosen, values[first, least[first]]))
     place = np.concatenate([f[0] for f in found])
     order = np.argsort(place, kind="stable")
-    return place[order], np.concatenate([f[1] for f in found])[order]
+    return [wholes, (place[order], np.concatenate([f[1] for f in found])[order])]
 
 
 def _read(docs: DataFrame, bands: int) -> DataFrame:
-    """Each document's words as short codes, and the MinHash values of its paragraphs with their places."""
+    """Each document's words as short codes, and its paragraphs' codes and MinHash values with their places."""
 
     def start():
         def compute(batch: pa.RecordBatch) -> list:
-            codes, places, keys = [], [], []
+            codes, lists = [], [[] for _ in range(4)]
             for texts in text_slices(batch.column("text")):
                 words = Words(texts, WHITE_SPACE)
-                at, values = _paragraphs(words, bands)
-                edge = np.searchsorted(at, words.first)
                 short = words.code.astype("<u2").tobytes()
                 codes.extend(short[CODE * a:CODE * b] for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True))
-                lists = pa.array(edge.astype(np.int32))
-                places.append(pa.ListArray.from_arrays(lists, pa.array((at - words.first[words.row[at]]).astype(np.int32))))
-                keys.append(pa.ListArray.from_arrays(lists, pa.array(values.view(np.int64))))
-            return [codes, pa.concat_arrays(places), pa.concat_arrays(keys)] if codes else [[], [], []]
+                for k, (at, values) in enumerate(_paragraphs(words, bands)):
+                    edge = pa.array(np.searchsorted(at, words.first).astype(np.int32))
+                    lists[2 * k].append(pa.ListArray.from_arrays(edge, pa.array((at - words.first[words.row[at]]).astype(np.int32))))
+                    lists[2 * k + 1].append(pa.ListArray.from_arrays(edge, pa.array(values.view(np.int64))))
+            return [codes, *(pa.concat_arrays(c) for c in lists)] if codes else [[]] * 5
 
         return compute
 
     known = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
     return add_columns(known.withColumn("text_code", F.xxhash64("text")),
-                       "words binary, places array<int>, keys array<long>", start).drop("text")
+                       "words binary, begins array<int>, wholes array<long>, places array<int>, keys array<long>", start).drop("text")
+
+
+def _stretches(read: DataFrame, least: int) -> DataFrame:
+    """Codes and places of all stretches of ``least`` words around paragraphs that several documents have."""
+
+    def start():
+        def compute(batch: pa.RecordBatch) -> list:
+            places, keys = [], []
+            for words, begins in zip(batch.column("words"), batch.column("begins"), strict=True):
+                codes = np.frombuffer(words.as_buffer(), "<u2").astype(np.uint64)
+                n = max(0, len(codes) - least + 1)
+                # a stretch around a paragraph begins at most this far before it
+                near = np.zeros(len(codes) + 1, np.int64)
+                begin = np.unique(begins.values.to_numpy())
+                np.add.at(near, np.maximum(begin - (least - PARAGRAPH), 0), 1)
+                np.add.at(near, begin + 1, -1)
+                at = np.flatnonzero(np.cumsum(near)[:n] > 0)
+                code = np.zeros(n, np.uint64)
+                for k in range(least):
+                    code = code * np.uint64(_BANDS) + codes[k:k + n]
+                places.append(at.astype(np.int32))
+                keys.append(mixed(code[at]).view(np.int64))
+            return [places, keys]
+
+        return compute
+
+    paragraphs = read.select("doc_id", "text_code", F.posexplode("wholes").alias("n", "whole"), "begins").select("doc_id", "text_code", "whole", F.expr("begins[n]").alias("begin"))
+    several = paragraphs.groupBy("whole").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last")).filter("least < last").select("whole")
+    found = paragraphs.join(several, "whole").groupBy("doc_id", "text_code").agg(F.collect_set("begin").alias("begins"))
+    words = read.select("doc_id", "text_code", "words")
+    return stored(add_columns(words.join(found, ["doc_id", "text_code"]), "places array<int>, keys array<long>", start)
+                  .select("doc_id", "places", "keys"), "stretches")
+
+
+def _sources(found: DataFrame) -> DataFrame:
+    """Each place of ``found`` whose key an earlier document has, with the earliest and how far it is shifted there."""
+    places = found.select("doc_id", "places", F.posexplode("keys").alias("n", "key")).select("key", "doc_id", F.expr("places[n]").alias("place"))
+    shared = stored(places.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last"))
+                    .filter("last > source.doc_id")
+                    .select("key", F.col("source.doc_id").alias("source_id"), F.col("source.place").alias("source_place")), "shared")
+    return (places.join(shared, "key").filter("doc_id > source_id")
+            .select("doc_id", "place", "source_id", (F.col("place") - F.col("source_place")).alias("shift")))
 
 
 def _alike(a: np.ndarray, b: np.ndarray) -> float:
@@ -138,22 +186,19 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8,
     without doc_id or text are left out.
     """
     read = stored(_read(docs, bands_for(similarity, recall)), "paragraphs")
-    paragraphs = (read.select("doc_id", "places", F.posexplode("keys").alias("n", "key"))
-                  .select("key", "doc_id", F.expr("places[n]").alias("place")))
-    shared = stored(paragraphs.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last"))
-                    .filter("last > source.doc_id")
-                    .select("key", F.col("source.doc_id").alias("source_id"), F.col("source.place").alias("source_place")), "shared")
-    likes = (paragraphs.join(shared, "key").filter("doc_id > source_id")
-             .select("doc_id", "place", "source_id", (F.col("place") - F.col("source_place")).alias("shift")).distinct())
+    likes = _sources(read).distinct()
     # of several earlier documents with a paragraph's like, the one that has most of the document
     together = F.count("*").over(Window.partitionBy("doc_id", "source_id", "shift"))
     runs = (likes.withColumn("together", together).groupBy("doc_id", "place")
             .agg(F.max(F.struct("together", (-F.col("source_id")).alias("earliest"), "shift")).alias("best"))
-            .groupBy("doc_id", (-F.col("best.earliest")).alias("source_id"), F.col("best.shift").alias("shift"))
-            .agg(F.min("place").alias("low"), F.max("place").alias("high")))
+            .select("doc_id", (-F.col("best.earliest")).alias("source_id"), F.col("best.shift").alias("shift"),
+                    F.col("place").alias("low"), F.col("place").alias("high")))
+    whole = (_sources(_stretches(read, least)).groupBy("doc_id", "source_id", "shift")
+             .agg(F.min("place").alias("low"), (F.max("place") + least - SHINGLE).alias("high")))
+    runs = runs.unionByName(whole).groupBy("doc_id", "source_id", "shift").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     # both documents' words around the run, as far as the shorter side goes
     start = F.greatest(F.col("low") - least, F.lit(0), F.col("shift"))
-    # in one row for each pair of documents, with as many runs as the later one has paragraphs at most
+    # in one row for each pair of documents, with as many runs as the later one has words at most
     pairs = stored(runs.withColumn("start", start).withColumn("size", F.col("high") + SHINGLE + least - F.col("start"))
                    .groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("start", "shift", "size")).alias("runs")), "runs")
     part = f"transform(runs, r -> substring(words, {CODE} * ({{}}) + 1, {CODE} * r.size))"
