@@ -84,6 +84,18 @@ def test_passages_that_the_earliest_documents_have_in_part(spark):
     assert {(r.doc_id, r.source_id, r["first"], r.words) for r in found} == want
 
 
+def test_passages_with_words_added_or_missing(spark):
+    rng = random.Random(5)
+    rows, want = [], set()
+    for i in range(0, 120, 3):
+        words = _prose(rng, 90).split()
+        added, missing = [*words[:45], "added", *words[45:]], words[:44] + words[45:]
+        rows += [(i + k, f"{_prose(rng, 30 * k)} {' '.join(w)} {_prose(rng, 30)}") for k, w in enumerate((words, added, missing))]
+        want |= {(i + 1, i, 30, 91), (i + 2, i, 60, 89)}
+    found = {(r.doc_id, r.source_id, r["first"], r.words) for r in repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert want <= found
+
+
 # special tokens and other white space are made up to stand where splitting could go wrong
 ODD = ["It's one,two  three\n\n four.", "a<|endoftext|>b  <|endoftext|> c", "x  y z 中文", None, "", "  ", "tab\t\nend \n"]
 

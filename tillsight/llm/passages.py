@@ -14,7 +14,7 @@ stretch of the least length is looked up too, and its earliest holder has all of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect
 from math import ceil, log
 
 import numpy as np
@@ -148,31 +148,88 @@ def _sources(found: DataFrame) -> DataFrame:
             .select("doc_id", "place", "source_id", (F.col("place") - F.col("source_place")).alias("shift")))
 
 
+def _shingles(codes: np.ndarray) -> np.ndarray:
+    shingle = np.zeros(max(0, len(codes) - SHINGLE + 1), np.uint64)
+    for k in range(SHINGLE):
+        shingle = shingle * np.uint64(_BANDS) + codes[k:k + len(shingle)].astype(np.uint64)
+    return shingle
+
+
 def _alike(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of the shingles of two passages."""
-    sets = []
-    for codes in (a, b):
-        shingle = np.zeros(max(0, len(codes) - SHINGLE + 1), np.uint64)
-        for k in range(SHINGLE):
-            shingle = shingle * np.uint64(0x9E3779B97F4A7C15) + codes[k:k + len(shingle)].astype(np.uint64)
-        sets.append(np.unique(shingle))
+    sets = [np.unique(_shingles(codes)) for codes in (a, b)]
     shared = len(np.intersect1d(*sets, assume_unique=True))
     return shared / max(1, len(sets[0]) + len(sets[1]) - shared)
 
 
-def _same(own: np.ndarray, other: np.ndarray, least: int, similarity: float) -> list[tuple[int, int]]:
-    """Stretches of at least ``least`` words that two aligned passages share.
-
-    From the first to the last word that they have in common if these are similar
-    enough, else only those without any difference.
+def _equal(own: np.ndarray, other: np.ndarray, shift: int) -> list[tuple[int, int, int]]:
+    """Size and both places of the stretches of a shingle or more that are equal ``shift`` words apart."""
+    a, b = max(shift, 0), max(-shift, 0)
+    n = max(0, min(len(own) - a, len(other) - b))
+    edge = np.flatnonzero(np.diff(np.concatenate([[False], own[a:a + n] == other[b:b + n], [False]]).astype(np.int8)))
+    first, size = edge[::2], edge[1::2] - edge[::2]
+    solid = size >= SHINGLE
+    return [(n, a + at, b + at) for n, at in zip(size[solid].tolist(), first[solid].tolist(), strict=True)]
+
+
+def _aligned(own: np.ndarray, other: np.ndarray, found: list[tuple[int, int, int]]) -> np.ndarray:
+    """Equal stretches in the order of both passages, the longest first choice: ``found`` and those with other shifts."""
+    once = []
+    for codes in (own, other):
+        values, first, count = np.unique(_shingles(codes), return_index=True, return_counts=True)
+        once.append((values[count == 1], first[count == 1]))
+    _, a, b = np.intersect1d(once[0][0], once[1][0], assume_unique=True, return_indices=True)
+    stretches = set(found)
+    for shift in np.unique(once[0][1][a] - once[1][1][b]).tolist():
+        stretches.update(_equal(own, other, shift))
+    chain: list[tuple[int, int, int]] = []
+    for n, a, b in sorted(stretches, key=lambda s: (-s[0], s[1:])):
+        at = bisect(chain, (a, b, n))
+        # words that both neighbours could have go to the longer one
+        if at:
+            before = chain[at - 1]
+            cut = max(0, before[0] + before[2] - a, before[1] + before[2] - b)
+            n, a, b = n - cut, a + cut, b + cut
+        if at < len(chain):
+            n -= max(0, a + n - chain[at][0], b + n - chain[at][1])
+        if n >= SHINGLE:
+            chain.insert(at, (a, b, n))
+    return np.array(chain, np.int64).reshape(-1, 3)
+
+
+def _same(own: np.ndarray, other: np.ndarray, shift: int, least: int, similarity: float) -> set[tuple[int, int]]:
+    """Stretches of at least ``least`` words of ``own`` that ``other`` has too, most of it ``shift`` words before.
+
+    Equal stretches are joined over changed, added and missing words as far as the
+    whole is similar enough; those of ``least`` words count in any case.
     """
-    edge = np.flatnonzero(np.diff(np.concatenate([[False], own == other, [False]]).astype(np.int8)))
-    first, last = edge[::2], edge[1::2]
-    solid = last - first >= SHINGLE
-    first, last = first[solid], last[solid]
-    if len(first) > 1 and last[-1] - first[0] >= least and _alike(own[first[0]:last[-1]], other[first[0]:last[-1]]) >= similarity:
-        return [(int(first[0]), int(last[-1]))]
-    return [(a, b) for a, b in zip(first.tolist(), last.tolist(), strict=True) if b - a >= least]
+    found = _equal(own, other, shift)
+    out = {(a, a + n) for n, a, _ in found if n >= least}
+    a, b, n = _aligned(own, other, found).T
+    shared = np.concatenate([[0], np.cumsum(n - SHINGLE + 1)])
+    reached = 0
+    for i in range(len(a)):
+        mine, theirs = a[i:] + n[i:] - a[i], b[i:] + n[i:] - b[i]
+        both = shared[i + 1:] - shared[i]
+        fits = both >= similarity * (mine + theirs - 2 * (SHINGLE - 1) - both)
+        for j in np.flatnonzero(fits & (np.minimum(mine, theirs) >= least))[::-1].tolist():
+            end = int(a[i] + mine[j])
+            if end <= reached:
+                break
+            if _alike(own[a[i]:end], other[b[i]:b[i] + theirs[j]]) >= similarity:
+                out.add((int(a[i]), end))
+                reached = end
+                break
+    return out
+
+
+def _widest(spans: set[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans that aren't inside another."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(spans, key=lambda s: (s[0], -s[1])):
+        if not out or b > out[-1][1]:
+            out.append((a, b))
+    return out
 
 
 def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8, recall: float = 0.95) -> DataFrame:
@@ -196,31 +253,33 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8,
     whole = (_sources(_stretches(read, least)).groupBy("doc_id", "source_id", "shift")
              .agg(F.min("place").alias("low"), (F.max("place") + least - SHINGLE).alias("high")))
     runs = runs.unionByName(whole).groupBy("doc_id", "source_id", "shift").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    # both documents' words around the run, as far as the shorter side goes
-    start = F.greatest(F.col("low") - least, F.lit(0), F.col("shift"))
+    # both documents' words around the run, wide enough for a passage with words added or missing
+    around = 2 * least
+    runs = (runs.withColumn("start", F.greatest(F.col("low") - around, F.lit(0)))
+            .withColumn("their_start", F.greatest(F.col("low") - F.col("shift") - around, F.lit(0)))
+            .withColumn("stop", F.col("high") + SHINGLE + around))
     # in one row for each pair of documents, with as many runs as the later one has words at most
-    pairs = stored(runs.withColumn("start", start).withColumn("size", F.col("high") + SHINGLE + least - F.col("start"))
-                   .groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("start", "shift", "size")).alias("runs")), "runs")
-    part = f"transform(runs, r -> substring(words, {CODE} * ({{}}) + 1, {CODE} * r.size))"
+    pairs = stored(runs.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("start", "their_start", "shift", "stop")).alias("runs")), "runs")
+    part = f"transform(runs, r -> substring(words, {CODE} * r.{{0}} + 1, {CODE} * (r.stop - {{1}} - r.{{0}})))"
     theirs = read.select(F.col("doc_id").alias("source_id"), "words")
-    pairs = (pairs.join(theirs, "source_id").withColumn("other", F.expr(part.format("r.start - r.shift"))).drop("words")
-             .join(read.select("doc_id", "text_code", "words"), "doc_id").withColumn("own", F.expr(part.format("r.start"))).drop("words"))
+    pairs = (pairs.join(theirs, "source_id").withColumn("other", F.expr(part.format("their_start", "r.shift"))).drop("words")
+             .join(read.select("doc_id", "text_code", "words"), "doc_id").withColumn("own", F.expr(part.format("start", "0"))).drop("words"))
 
     def compare():
         def compute(batch: pa.RecordBatch) -> list:
             found = []
-            for owns, others, starts in zip(*(batch.column(c) for c in ("own", "other", "starts")), strict=True):
+            for owns, others, runs in zip(*(batch.column(c) for c in ("own", "other", "runs")), strict=True):
                 passages = set()
-                for own, other, at in zip(owns.values, others.values, starts.as_py(), strict=True):
+                for own, other, run in zip(owns.values, others.values, runs.as_py(), strict=True):
                     own, other = np.frombuffer(own.as_buffer(), "<u2"), np.frombuffer(other.as_buffer(), "<u2")
-                    size = min(len(own), len(other))
-                    passages.update((at + a, b - a) for a, b in _same(own[:size], other[:size], least, similarity))
-                found.append([{"first": a, "words": n} for a, n in sorted(passages)])
+                    at = run["start"]
+                    passages.update((at + a, at + b) for a, b in _same(own, other, run["shift"] - at + run["their_start"], least, similarity))
+                found.append([{"first": a, "words": b - a} for a, b in _widest(passages)])
             return [found]
 
         return compute
 
-    passages = stored(add_columns(pairs.select("doc_id", "text_code", "source_id", F.col("runs.start").alias("starts"), "own", "other"),
+    passages = stored(add_columns(pairs.select("doc_id", "text_code", "source_id", "runs", "own", "other"),
                                   "found array<struct<first:int,words:int>>", compare)
                       .select("doc_id", "text_code", "source_id", F.inline("found")).distinct(), "passages")
     roots = connected_components(passages.select(F.col("doc_id").alias("a"), F.col("source_id").alias("b")))
