@@ -8,8 +8,8 @@ its like: side by side from the paragraph outwards, by words and by the exact
 Jaccard similarity of the shingles.
 
 The earliest document with a paragraph may lack the rest of a passage that later
-ones share.  So wherever whole paragraphs occur in several documents, every
-stretch of the least length is looked up too, and its earliest holder has all of it.
+ones share.  So wherever more than two places have a whole paragraph, every stretch
+of the least length is looked up too, and its earliest holder has all of it.
 """
 
 from __future__ import annotations
@@ -106,8 +106,18 @@ def _read(docs: DataFrame, bands: int) -> DataFrame:
                        "words binary, begins array<int>, wholes array<long>, places array<int>, keys array<long>", start).drop("text")
 
 
-def _stretches(read: DataFrame, least: int) -> DataFrame:
-    """Codes and places of all stretches of ``least`` words around paragraphs that several documents have."""
+def _whole_paragraphs(read: DataFrame) -> DataFrame:
+    """Paragraphs that several documents have word for word, with their earliest place and how many places have them."""
+    paragraphs = (read.select("doc_id", "begins", F.posexplode("wholes").alias("n", "whole"))
+                  .select("whole", "doc_id", F.expr("begins[n]").alias("begin")))
+    several = (paragraphs.groupBy("whole").agg(F.min(F.struct("doc_id", "begin")).alias("source"), F.max("doc_id").alias("last"), F.count("*").alias("held"))
+               .filter("last > source.doc_id").drop("last"))
+    return stored(paragraphs.join(several, "whole")
+                  .select("doc_id", "begin", F.col("source.doc_id").alias("source_id"), (F.col("begin") - F.col("source.begin")).alias("shift"), "held"), "whole")
+
+
+def _stretches(read: DataFrame, paragraphs: DataFrame, least: int) -> DataFrame:
+    """Codes and places of all stretches of ``least`` words around ``paragraphs``."""
 
     def start():
         def compute(batch: pa.RecordBatch) -> list:
@@ -117,7 +127,8 @@ def _stretches(read: DataFrame, least: int) -> DataFrame:
                 n = max(0, len(codes) - least + 1)
                 # a stretch around a paragraph begins at most this far before it
                 near = np.zeros(len(codes) + 1, np.int64)
-                begin = np.unique(begins.values.to_numpy())
+                begin = begins.values.to_numpy()
+                begin = begin[begin < len(codes)]
                 np.add.at(near, np.maximum(begin - (least - PARAGRAPH), 0), 1)
                 np.add.at(near, begin + 1, -1)
                 at = np.flatnonzero(np.cumsum(near)[:n] > 0)
@@ -130,11 +141,8 @@ def _stretches(read: DataFrame, least: int) -> DataFrame:
 
         return compute
 
-    paragraphs = read.select("doc_id", "text_code", F.posexplode("wholes").alias("n", "whole"), "begins").select("doc_id", "text_code", "whole", F.expr("begins[n]").alias("begin"))
-    several = paragraphs.groupBy("whole").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last")).filter("least < last").select("whole")
-    found = paragraphs.join(several, "whole").groupBy("doc_id", "text_code").agg(F.collect_set("begin").alias("begins"))
-    words = read.select("doc_id", "text_code", "words")
-    return stored(add_columns(words.join(found, ["doc_id", "text_code"]), "places array<int>, keys array<long>", start)
+    begins = paragraphs.groupBy("doc_id").agg(F.collect_set("begin").alias("begins"))
+    return stored(add_columns(read.select("doc_id", "words").join(begins, "doc_id"), "places array<int>, keys array<long>", start)
                   .select("doc_id", "places", "keys"), "stretches")
 
 
@@ -250,9 +258,13 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8,
             .agg(F.max(F.struct("together", (-F.col("source_id")).alias("earliest"), "shift")).alias("best"))
             .select("doc_id", (-F.col("best.earliest")).alias("source_id"), F.col("best.shift").alias("shift"),
                     F.col("place").alias("low"), F.col("place").alias("high")))
-    whole = (_sources(_stretches(read, least)).groupBy("doc_id", "source_id", "shift")
-             .agg(F.min("place").alias("low"), (F.max("place") + least - SHINGLE).alias("high")))
-    runs = runs.unionByName(whole).groupBy("doc_id", "source_id", "shift").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    # a paragraph in two places has one source; where more have it, only longer stretches show which has the passage
+    whole = _whole_paragraphs(read)
+    once = whole.filter("held = 2 and doc_id > source_id").select("doc_id", "source_id", "shift", F.col("begin").alias("low"), F.col("begin").alias("high"))
+    longer = (_sources(_stretches(read, whole.filter("held > 2"), least))
+              .select("doc_id", "source_id", "shift", F.col("place").alias("low"), (F.col("place") + least - SHINGLE).alias("high")))
+    runs = (runs.unionByName(once).unionByName(longer).groupBy("doc_id", "source_id", "shift")
+            .agg(F.min("low").alias("low"), F.max("high").alias("high")))
     # both documents' words around the run, wide enough for a passage with words added or missing
     around = 2 * least
     runs = (runs.withColumn("start", F.greatest(F.col("low") - around, F.lit(0)))
