@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from tillsight.llm.chat import format_conversations, learned_text, read_turns, text_content
 from tillsight.llm.decontaminate import contamination, decontaminated
+from tillsight.llm.fertility import _judged
 from tillsight.llm.packing import pack_documents
 from tillsight.llm.passages import repeated_passages, without_repeats
 from tillsight.llm.simhash import near_duplicates
@@ -96,6 +97,18 @@ def test_passages_with_words_added_or_missing(spark):
     assert want <= found
 
 
+def test_every_size_and_language_has_bands(spark):
+    columns = "doc_id int, lang string, script long, size_class int, base_failed boolean, chars_per_token double, byte_share double, entropy double"
+    rows = [(i, "en", 1, 8, False, 4 + i % 7 / 10, 0.0, 7 + i % 5 / 10) for i in range(60)]
+    rows += [(100 + i, "ru", 3, 8, False, 1.5 + i % 7 / 10, 0.5, 5 + i % 5 / 10) for i in range(60)]
+    # longer than all others: one like its language, one that the vocabulary doesn't fit
+    rows += [(200, "en", 1, 12, False, 4.2, 0.0, 9.0), (201, "en", 1, 12, False, 1.1, 0.9, 9.0)]
+    # a rare language in the second script, and no language at all
+    rows += [(202, "bg", 3, 8, False, 1.6, 0.5, 5.1), (203, None, 3, 8, False, 4.5, 0.0, 9.0)]
+    found = {r.doc_id: r.kept for r in _judged(spark.createDataFrame(rows, columns), "lang", 3.0, 30).collect()}
+    assert len(found) == len(rows) and {i for i, kept in found.items() if not kept} == {201, 203}
+
+
 # special tokens and other white space are made up to stand where splitting could go wrong
 ODD = ["It's one,two  three\n\n four.", "a<|endoftext|>b  <|endoftext|> c", "x  y z 中文", None, "", "  ", "tab\t\nend \n"]
 

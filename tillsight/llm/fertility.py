@@ -21,6 +21,11 @@ from tillsight.llm.words import WHITE_SPACE, Words, mixed, span_codes
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MEASURES = ["chars_per_token", "byte_share", "entropy"]
+#: Letters' scripts by the first byte of their UTF-8 form; 0 for other characters.
+_SCRIPT = np.zeros(256, np.int64)
+for _number, _bytes in enumerate([[*range(65, 91), *range(97, 123), *range(0xC3, 0xCB)], [0xCD, 0xCE, 0xCF], range(0xD0, 0xD4), [0xD4, 0xD5],
+                                  [0xD6, 0xD7], range(0xD8, 0xDC), range(0xE3, 0xEA), range(0xEA, 0xEE)], 1):
+    _SCRIPT[list(_bytes)] = _number
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -71,6 +76,18 @@ def _statistics(texts: Texts, words: Words) -> list[np.ndarray]:
     return [words.count, chars, texts.sums(_SYMBOL[data]), lines, np.bincount(words.row[covered], minlength=n)]
 
 
+def _scripts(texts: Texts) -> np.ndarray:
+    """Number of the script that most letters of each text have; 0 without letters."""
+    script = _SCRIPT[texts.data]
+    # the scripts of South and Southeast Asia have 128 characters each, which the second byte tells apart
+    at = np.flatnonzero((texts.data == 0xE0) | (texts.data == 0xE1))
+    script[at] = 32 * (texts.data[at] - np.int64(0xDF)) + (texts.data[at + 1] >> 1) % 32
+    row = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
+    count = np.bincount(row * 96 + script, minlength=96 * len(texts)).reshape(-1, 96)
+    count[:, 0] = 0
+    return count.argmax(axis=1)
+
+
 def _fit(words: Words, lexicon: Lexicon, single: np.ndarray, chars: np.ndarray) -> list[np.ndarray]:
     """Characters per token, share of byte tokens and entropy (bits) of each text's tokens."""
     n = len(words.count)
@@ -84,7 +101,7 @@ def _fit(words: Words, lexicon: Lexicon, single: np.ndarray, chars: np.ndarray)
 
 
 def text_measures(docs: DataFrame, vocabulary: str = "piece_bpe_32k.model", folder: str | None = None) -> DataFrame:
-    """``docs`` with word and line statistics of each whole text and how ``vocabulary`` fits it.
+    """``docs`` with word and line statistics of each whole text, its ``script`` and how ``vocabulary`` fits it.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier one;
     ``n_repeat_words`` counts words inside five-word windows that the text has
@@ -97,17 +114,17 @@ def text_measures(docs: DataFrame, vocabulary: str = "piece_bpe_32k.model", fold
         lexicon, single = worker_lexicon(path, _with_pieces), _byte_pieces(path)
 
         def compute(batch: pa.RecordBatch) -> list:
-            out = [[np.empty(0)] for _ in BASE + MEASURES]
+            out = [[np.empty(0)] for _ in [*BASE, "script", *MEASURES]]
             for texts in text_slices(batch.column("text")):
                 words = Words(texts, WHITE_SPACE, lower=False)
                 base = _statistics(texts, words)
-                for column, values in zip(out, base + _fit(words, lexicon, single, base[1]), strict=True):
+                for column, values in zip(out, base + [_scripts(texts)] + _fit(words, lexicon, single, base[1]), strict=True):
                     column.append(values)
-            return [pa.array(np.concatenate(c).astype(np.int64 if i < len(BASE) else float)) for i, c in enumerate(out)]
+            return [pa.array(np.concatenate(c).astype(np.int64 if i <= len(BASE) else float)) for i, c in enumerate(out)]
 
         return compute
 
-    return add_columns(docs, ", ".join([f"{c} long" for c in BASE] + [f"{c} double" for c in MEASURES]), start)
+    return add_columns(docs, ", ".join([f"{c} long" for c in [*BASE, "script"]] + [f"{c} double" for c in MEASURES]), start)
 
 
 def quality_rules(docs: DataFrame, group: str = "lang", width: float = 3.0, least: int = 30,
@@ -119,27 +136,46 @@ def quality_rules(docs: DataFrame, group: str = "lang", width: float = 3.0, leas
     ``width`` times the distance between the quartiles beyond them.  Measures
     spread less and entropy rises the longer a text is, so each ``group`` has
     bands for every doubling of the number of words, taken over all documents that
-    pass the base rules.  Where a group has fewer than ``least`` such documents, or
-    a document has no group, the bands are those of all groups; where these have
-    fewer too, nothing is a misfit.
+    pass the base rules.  Where fewer than ``least`` such documents have a size, the
+    group's nearest size with enough counts, else all its sizes together.  A group
+    with fewer documents than that, or none, has the bands of its script.
     """
     measured = stored(text_measures(docs, vocabulary, folder).drop("text")
                       .withColumn("base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
                       .withColumn("size_class", F.expr("int(log2(n_words + 1))")), "measures")
+    return _judged(measured, group, width, least).drop("size_class", "script")
+
+
+def _judged(measured: DataFrame, group: str, width: float, least: int) -> DataFrame:
+    """``measured`` with ``misfits`` and ``kept``."""
     quartiles = F.struct(*(F.percentile_approx(c, [0.25, 0.75], 10000).alias(c) for c in MEASURES))
+    sound = measured.filter("not base_failed")
+
+    def bands(by: str, name: str) -> DataFrame:
+        sizes = (sound.groupBy(F.col(by).alias(f"{name}_by"), "size_class").agg(quartiles.alias("band"), F.count("*").alias("n"))
+                 .groupBy(f"{name}_by").agg(F.collect_list(F.struct("size_class", "band", "n")).alias(f"{name}_sizes")))
+        every = (sound.groupBy(F.col(by).alias(f"{name}_by"))
+                 .agg(F.struct(F.round(F.avg("size_class")).cast("int").alias("size_class"), quartiles.alias("band"), F.count("*").alias("n")).alias(f"{name}_every")))
+        return sizes.join(every, f"{name}_by")
 
-    def bands(name: str, *by: F.Column) -> DataFrame:
-        return (measured.filter("not base_failed").groupBy(*by, F.col("size_class").alias(f"{name}_class"))
-                .agg(quartiles.alias(name), F.count("*").alias("_n")).filter(F.col("_n") >= least).drop("_n"))
+    def nearest(name: str) -> F.Column:
+        enough = F.filter(f"{name}_sizes", lambda s: s["n"] >= least)
+        return F.array_min(F.transform(enough, lambda s: F.struct(F.abs(s["size_class"] - F.col("size_class")).alias("far"), s.alias("of"))))["of"]
 
-    joined = (measured.join(bands("_own", F.col(group).alias("_group")), (F.col(group) == F.col("_group")) & (F.col("size_class") == F.col("_own_class")), "left")
-              .join(bands("_all"), F.col("size_class") == F.col("_all_class"), "left"))
+    joined = (measured.join(bands(group, "_own"), F.col(group) == F.col("_own_by"), "left")
+              .join(bands("script", "_script"), F.col("script") == F.col("_script_by"), "left")
+              .withColumn("_band", F.coalesce(nearest("_own"), F.when(F.col("_own_every.n") >= least, F.col("_own_every")),
+                                              nearest("_script"), F.col("_script_every"))))
+    doublings = F.col("size_class") - F.col("_band.size_class")
 
     def outside(measure: str) -> F.Column:
-        band = F.coalesce(F.col("_own")[measure], F.col("_all")[measure])
-        slack = F.greatest(band[1] - band[0], F.lit(0.01)) * width
-        return F.when((F.col(measure) < band[0] - slack) | (F.col(measure) > band[1] + slack), F.lit(measure))
+        band = F.col("_band.band")[measure]
+        # means of shorter texts spread more, by the square root of the length
+        slack = F.greatest(band[1] - band[0], F.lit(0.01)) * width * F.pow(F.lit(2.0), F.greatest(-doublings, F.lit(0)) / 2)
+        # twice the text has one bit of entropy more at most
+        more, less = (F.greatest(doublings, F.lit(0)), F.greatest(-doublings, F.lit(0))) if measure == "entropy" else (F.lit(0), F.lit(0))
+        return F.when((F.col(measure) < band[0] - slack - less) | (F.col(measure) > band[1] + slack + more), F.lit(measure))
 
     misfits = F.filter(F.array(*(outside(c) for c in MEASURES)), lambda m: m.isNotNull())
     return (joined.withColumn("misfits", misfits).withColumn("kept", ~F.col("base_failed") & (F.size("misfits") == 0))
-            .drop("_group", "_own", "_own_class", "_all", "_all_class", "size_class"))
+            .drop("_own_by", "_own_sizes", "_own_every", "_script_by", "_script_sizes", "_script_every", "_band"))
