@@ -58,6 +58,13 @@ def test_contamination_and_cut(spark):
     assert set(kept) == {2, 3, 4, 5} and short not in kept[2] and kept[2].endswith(", tail") and kept[3] == rows[2][1]
 
 
+def test_words_are_counted_without_benchmark_items(spark):
+    docs = spark.createDataFrame([(1, "one two, three"), (2, None), (3, "")], DOCS)
+    for items in ([], [("a", "?!"), ("b", None)]):
+        found = contamination(docs, spark.createDataFrame(items, "item_id string, text string")).collect()
+        assert {(r.doc_id, r.n_words, r.n_hit, r.contaminated) for r in found} == {(1, 3, 0, False), (2, 0, 0, False), (3, 0, 0, False)}
+
+
 def test_passages_inside_other_text(spark):
     rng = random.Random(3)
     rows = []

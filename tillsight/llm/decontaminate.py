@@ -136,20 +136,27 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, width: int = 13) ->
     a window in the text; an item without item_id counts for spans only.  A null
     text has no words.  Columns of these names in ``docs`` are replaced.
     """
-    docs = add_columns(docs, "n_words long, spans array<struct<first:int,words:int,start:int,stop:int>>, items array<string>",
-                       lambda: _word_counts)
+    columns = "n_words long, spans array<struct<first:int,words:int,start:int,stop:int>>, items array<string>"
+    plain, number = docs, None
+    docs = add_columns(docs, columns, lambda: _nothing_found)
     for number, part in enumerate(_parts(benchmark)):
         # plain lists and dictionaries, so that executors need no installed copy of this class
         states = docs.sparkSession.sparkContext.broadcast(vars(SuffixAutomaton(part, width)))
         docs = _overlap(stored(docs, "overlap") if number else docs, states)
-    return docs
+    # each part counts the words, so without any they are still to count
+    return add_columns(plain, columns, lambda: _word_counts) if number is None else docs
 
 
-def _word_counts(batch: pa.RecordBatch) -> list:
+def _nothing_found(batch: pa.RecordBatch) -> list:
     n = len(batch)
     return [[0] * n, [[]] * n, [[]] * n]
 
 
+def _word_counts(batch: pa.RecordBatch) -> list:
+    counts = [n for texts in text_slices(batch.column("text")) for n in Words(texts, NOT_WORD).count.tolist()]
+    return [counts, *_nothing_found(batch)[1:]]
+
+
 def _overlap(docs: DataFrame, states) -> DataFrame:
     """Add what one part of the benchmark hits to the spans and items found so far."""
 
