@@ -213,7 +213,11 @@ def _same(own: np.ndarray, other: np.ndarray, shift: int, least: int, similarity
     """
     found = _equal(own, other, shift)
     out = {(a, a + n) for n, a, _ in found if n >= least}
-    a, b, n = _aligned(own, other, found).T
+    common = int(np.isin(_shingles(own), _shingles(other)).sum())
+    if common < 2 * similarity / (1 + similarity) * (least - SHINGLE + 1) - 1e-6:
+        return out  # too few for two similar passages of the least length
+    alone = common == sum(n - SHINGLE + 1 for n, _, _ in found)
+    a, b, n = (np.array([(a, b, n) for n, a, b in found]) if alone else _aligned(own, other, found)).T
     shared = np.concatenate([[0], np.cumsum(n - SHINGLE + 1)])
     reached = 0
     for i in range(len(a)):
