@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("invoice_lines", "line_feed", "rec_requests", "tuning_grid")
+TABLES = ("invoice_lines", "line_feed", "rec_requests", "tuning_grid", "documents", "benchmark", "labels")
 
 
 def duck_rows(sql: str, data_dir: str, views: dict | None = None) -> tuple[list[str], list[tuple]]:
