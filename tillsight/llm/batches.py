@@ -13,14 +13,15 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 1_000_000
 
 
-def add_columns(df: DataFrame, ddl: str, start: Callable[[], Callable[[pa.RecordBatch], list]]) -> DataFrame:
+def add_columns(df: DataFrame, ddl: str, start: Callable[[], Callable[[pa.RecordBatch], list]],
+                without: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the columns of ``ddl``, which replace columns of the same name.
 
-    ``start`` runs once a task and returns the function that gets each batch and
+    Columns named in ``without`` are read but not returned.  ``start`` runs once a task and returns the function that gets each batch and
     returns one Arrow array or list for every new column, in order.
     """
     added = StructType.fromDDL(ddl)
-    names = set(added.fieldNames())
+    names = {*added.fieldNames(), *without}
     kept = [f.name for f in df.schema if f.name not in names]
     schema = StructType([df.schema[n] for n in kept] + added.fields)
 

@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.chat import format_conversations, learned_text, read_turns, text_content
 from tillsight.llm.decontaminate import contamination
 from tillsight.llm.fertility import BASE, MEASURES, quality_rules
+from tillsight.llm.filter_audit import filter_interactions
 from tillsight.llm.language_id import language_predictions
 from tillsight.llm.language_model import document_scores
+from tillsight.llm.mixing import mixed
 from tillsight.llm.packing import pack_documents
 from tillsight.llm.passages import repeated_passages
 from tillsight.llm.samples import remainder
+from tillsight.llm.search import ranked_search
 from tillsight.llm.simhash import near_duplicates
 from tillsight.llm.token_counts import token_counts
 from tillsight.llm.toxicity import labelled_toxicity
 
+WORD = r"[^\x20\x09-\x0D]+"
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what the job ``name`` returns, over views named after the tables."""
+    return Path(__file__).with_name("sql").joinpath(f"{name}.sql").read_text()
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -85,3 +97,30 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10-likelihood of each document; a seventh of them is never learned from."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return document_scores(docs.withColumn("held_out", remainder(7) == 2), remainder(7) != 2)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), top=50)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of 1.5 times the corpus takes; good ones come first beyond whole rounds."""
+    sizes = _table(spark, data_dir, "documents").select(
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("size"))
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    weight = F.when(F.col("quality") == 1, 4.0).when(F.col("quality") == 0, 1.0).otherwise(2.0)
+    return (mixed(sizes.join(labels, "doc_id", "left"), weight, weights=(5, 2, 1), share=1.5, epochs=2)
+            .select("doc_id", "size", "source_size", "target", "taken"))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in every order."""
+    text, words = F.col("text"), F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
+    filters = {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")) > 2 * F.char_length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    return filter_interactions(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), filters, copies="E", part="source")
