@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tillsight.config import CHURN_PREDICTORS
+from tillsight.config import CHURN_PREDICTORS, ChurnParams
 from tillsight.operators import churn as ch
 from tillsight.operators import segments as seg
 from tillsight.operators.evaluation import roc_auc
@@ -90,10 +90,19 @@ def test_tuning_uses_shared_folds_and_refits_the_best(spark):
     folds = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}
     assert set(folds) == {0, 1, 2} and max(folds.values()) - min(folds.values()) <= 2
     # two made-up settings: a stump with few rounds and a deeper model
-    grid = spark.createDataFrame([(1, 1, 5, 0.1, 0.8, 1.0), (2, 3, 20, 0.1, 0.9, 0.8)],
+    grid = spark.createDataFrame([(1, 1, 5, 0.1, 0.8, 1.0), (2, 3, 20, 0.1, 0.9, 0.8), (3, 3, 4, 0.1, 0.9, 0.8), (4, 3, 20, 0.1, 0.9, 0.8)],
                                  "config_id int, max_depth int, n_estimators int, learning_rate double, "
                                  "subsample double, colsample_bytree double")
-    rows, best = ch.tune_churn(train, grid, folds=3, parallelism=2)
-    assert [r[0] for r in rows] == [1, 2] and all(0.5 < r[-1] <= 1.0 for r in rows)
-    chosen = max(rows, key=lambda r: (r[-1], -r[0]))
-    assert best.stages[-1].getNumTrees == chosen[2]
+    means, best = ch.tune_churn(train, grid, folds=3, parallelism=2)
+    assert set(means) == {1, 2, 3, 4} and all(0.5 < auc <= 1.0 for auc in means.values()) and means[2] == means[4]
+    chosen = min(means, key=lambda i: (-means[i], i))
+    assert best.stages[-1].getNumTrees == {1: 5, 2: 20, 3: 4}[chosen]
+
+
+def test_settings_with_fewer_trees_share_a_fit(spark):
+    split = stratified_split(planted_customers(spark), folds=2).filter("split = 'train'").cache()
+    longer = ch.fit_churn(split, ChurnParams(n_estimators=12))
+    shorter = ch.fit_churn(split, ChurnParams(n_estimators=5))
+    scores = [sorted((r.CustomerID, r.ChurnProbability) for r in ch.score_churn(m, split).collect())
+              for m in (ch.first_trees(longer, 5), shorter, longer)]
+    assert scores[0] == scores[1] != scores[2]
