@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.stored import stored
 
 #: Documents whose keys are sorted together.
-SORTED_ROWS = 10_000
+SORTED_ROWS = 1_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, epochs: float = 2) -> DataFrame:
