@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,9 +54,6 @@ def test_stream_replaces_redeliveries_and_survives_restart(spark, sf_small):
 
 
 def test_csv_round_trip_keeps_descriptions(spark):
-    import datetime as dt
-    from decimal import Decimal
-
     # made-up descriptions with commas, quotes and surrounding spaces
     names = ['MUG, "BEST" DAD', ' LEADING SPACE', 'TRAILING SPACE ', 'DOUBLE  SPACE', 'CAFÉ NOËL', '"']
     rows = [("1", "A", n, 1, dt.datetime(2011, 1, 1), Decimal("1.5000"), 1, "X", Decimal("1.5000")) for n in names]
@@ -101,10 +101,8 @@ def test_activity_upsert_one_by_one_equals_all_at_once(spark, sf_small):
     assert _rows(many.read()) == first
 
 
-def test_rejected_redelivery_replaces_its_batch_and_later_parts_are_read(spark):
-    import datetime as dt
-    from decimal import Decimal
-
+def _made_up_feed(spark):
+    """A folder with one invoice line, and functions to make a line, deliver lines and run all feed jobs."""
     from tillsight.plans import feed as jobs
     from tillsight.sources import FEED_SCHEMA
 
@@ -116,8 +114,15 @@ def test_rejected_redelivery_replaces_its_batch_and_later_parts_are_read(spark):
     folder = tempfile.mkdtemp(prefix="feed-parts-")
     spark.createDataFrame([line(0, 1, "7")[2:]], RAW_SCHEMA).write.parquet(f"{folder}/invoice_lines.parquet")
 
-    def deliver(*lines):
-        spark.createDataFrame(lines, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/line_feed.parquet")
+    def deliver(*lines, one_file=False):
+        rows = spark.createDataFrame(lines, FEED_SCHEMA).coalesce(1)
+        if one_file:
+            # a single file that keeps its name
+            made = tempfile.mkdtemp(prefix="feed-file-")
+            rows.write.mode("overwrite").parquet(made)
+            os.replace(next(Path(made).glob("part-*.parquet")), f"{folder}/line_feed.parquet")
+        else:
+            rows.write.mode("append").parquet(f"{folder}/line_feed.parquet")
 
     def results():
         merged = jobs.feed_merge_upsert(spark, folder)
@@ -127,6 +132,11 @@ def test_rejected_redelivery_replaces_its_batch_and_later_parts_are_read(spark):
                 [r["lines"] for r in jobs.stream_monthly_revenue(spark, folder).collect()],
                 sorted(r["CustomerID"] for r in jobs.customer_activity_upsert(spark, folder).collect()))
 
+    return folder, deliver, line, results
+
+
+def test_rejected_redelivery_replaces_its_batch_and_later_parts_are_read(spark):
+    folder, deliver, line, results = _made_up_feed(spark)
     deliver(line(1, 9, "8"), line(2, 16, "9"))
     assert results() == (["1", "2", "None"], [1, 2], [2], [7, 8, 9])
     deliver(line(1, 10, "8", "0.0000"))
@@ -135,3 +145,18 @@ def test_rejected_redelivery_replaces_its_batch_and_later_parts_are_read(spark):
     assert results() == (["None"], [], [], [7])
     spark.createDataFrame([line(0, 1, "6")[2:]], RAW_SCHEMA).write.mode("append").parquet(f"{folder}/invoice_lines.parquet")
     assert results() == (["None", "None"], [], [], [6, 7])
+    # the second half of a delivery arrives after the first was merged
+    deliver(line(3, 20, "4"))
+    assert results() == (["3", "None", "None"], [3], [1], [4, 6, 7])
+    deliver(line(3, 20, "5"))
+    assert results() == (["3", "3", "None", "None"], [3, 3], [2], [4, 5, 6, 7])
+
+
+def test_replaced_feed_file_is_read_again(spark):
+    folder, deliver, line, results = _made_up_feed(spark)
+    deliver(line(1, 9, "8"), one_file=True)
+    assert results() == (["1", "None"], [1], [1], [7, 8])
+    deliver(line(1, 9, "8"), line(2, 16, "9"), one_file=True)
+    assert results() == (["1", "2", "None"], [1, 2], [2], [7, 8, 9])
+    deliver(line(1, 9, "5"), line(2, 16, "9"), one_file=True)
+    assert results() == (["1", "2", "None"], [1, 2], [2], [5, 7, 9])

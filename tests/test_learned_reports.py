@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 
 from tillsight.plans import churn, clustering
-from tillsight.plans.clustering import _segmented
+from tillsight.plans.clustering import segmented_customers
 
 
 def test_kmeans_reports_match_pandas(spark, sf_small):
-    seg = _segmented(spark, sf_small).toPandas()
+    seg = segmented_customers(spark, sf_small).toPandas()
     profile = {r["Segment"]: r for r in clustering.kmeans_segment_profile(spark, sf_small).collect()}
     assert sum(r["Customers"] for r in profile.values()) == len(seg)
     for k, g in seg.groupby("Segment"):
@@ -27,7 +27,7 @@ def test_kmeans_reports_match_pandas(spark, sf_small):
 
 def test_model_revenue_at_risk_matches_scores(spark, sf_small):
     r = churn.model_revenue_at_risk(spark, sf_small).first()
-    scored = churn._scored_or_train(spark, sf_small).toPandas()
+    scored = churn.scored_customers(spark, sf_small).toPandas()
     flagged = scored[scored["ChurnPredicted"] == 1]
     assert r["flagged_customers"] == len(flagged)
     assert math.isclose(r["flagged_revenue"], flagged["Monetary"].sum(), rel_tol=1e-9, abs_tol=1e-6)

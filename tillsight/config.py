@@ -26,6 +26,17 @@ class Windows:
         (dt.datetime(2011, 7, 1), dt.datetime(2011, 9, 30), "Q3_Orders"),
     )
 
+    @classmethod
+    def before(cls, quarter: dt.date) -> Windows:
+        """Features up to the day before ``quarter``, which starts the label window, with its three quarters before."""
+        def start(back: int) -> dt.datetime:
+            years, month = divmod(quarter.month - 1 - 3 * back, 12)
+            return dt.datetime(quarter.year + years, month + 1, 1)
+
+        day = dt.timedelta(days=1)
+        periods = tuple((start(back), start(back - 1) - day, f"Q{4 - back}_Orders") for back in (3, 2, 1))
+        return cls(start(0) - day, start(0), None, periods)
+
     @property
     def reference_time(self) -> dt.datetime:
         """Recency is measured to one day after the feature cutoff."""

@@ -126,22 +126,29 @@ def customer_features(tx: DataFrame, w: Windows = DEFAULT_WINDOWS) -> DataFrame:
     )
 
 
-def rfm_snapshot(tx: DataFrame) -> DataFrame:
-    """Recency, frequency and spend over all history, as of the day after the last purchase.
+def lifetime_features(tx: DataFrame) -> DataFrame:
+    """Recency, Frequency, Monetary and PurchaseSpread over all history, as of the day after the last purchase.
 
     The reference time is a scalar subquery over the same lines.
     """
     ref = tx.agg((F.max("InvoiceDate") + F.expr("INTERVAL 1 DAY")).alias("ref_time")).scalar()
     per_invoice = tx.groupBy("CustomerID", "InvoiceNo").agg(
-        F.sum("TotalAmount").alias("amount"), F.max("InvoiceDate").alias("last_ts"))
+        F.sum("TotalAmount").alias("amount"), F.max("InvoiceDate").alias("last_ts"),
+        F.min("InvoiceDate").alias("first_ts"))
     per_customer = per_invoice.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("Frequency"), F.sum("amount").alias("amount"),
-        F.max("last_ts").alias("last_ts"))
+        F.max("last_ts").alias("last_ts"), F.min("first_ts").alias("first_ts"))
     return (per_customer
             .select("CustomerID",
                     whole_days(F.col("last_ts"), ref).cast("bigint").alias("Recency"),
                     F.col("Frequency").cast("bigint").alias("Frequency"),
-                    F.col("amount").cast("double").alias("Monetary")))
+                    F.col("amount").cast("double").alias("Monetary"),
+                    whole_days(F.col("first_ts"), F.col("last_ts")).cast("bigint").alias("PurchaseSpread")))
+
+
+def rfm_snapshot(tx: DataFrame) -> DataFrame:
+    """Recency, frequency and spend over all history, as of the day after the last purchase."""
+    return lifetime_features(tx).drop("PurchaseSpread")
 
 
 def inactivity_label(snapshot: DataFrame, days: int = 90) -> DataFrame:

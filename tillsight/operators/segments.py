@@ -183,7 +183,7 @@ def kmeans_best_of(scaled: DataFrame, k: int = 4, seeds: Sequence[int] | int = 1
 
 
 def assign_segments(scaled: DataFrame, model, cols: Sequence[str] = CLUSTER_FEATURES,
-                    segment: str = "Segment", refine_rounds: int = 20) -> DataFrame:
+                    segment: str = "Segment", refine_rounds: int = 1000) -> DataFrame:
     """Label each customer with its nearest cluster mean.
 
     After the MLlib fit, Lloyd rounds continue on the assignment until every
@@ -199,9 +199,29 @@ def assign_segments(scaled: DataFrame, model, cols: Sequence[str] = CLUSTER_FEAT
         for r in means:
             new[r[segment]] = [float(r[c]) for c in cols]
         if np.allclose(np.array(new), np.array(centers), rtol=0, atol=1e-12):
-            break
+            return assigned
         centers = new
-    return assigned
+    raise RuntimeError(f"clusters still change after {refine_rounds} rounds")
+
+
+def place_in_segments(cust: DataFrame, segmented: DataFrame, cols: Sequence[str] = CLUSTER_FEATURES) -> DataFrame:
+    """``cust`` with the Segment and SegmentName of ``segmented`` whose scaled mean is nearest (ties: lowest Segment).
+
+    Scaling uses the means and deviations of ``segmented``; its segments stay as
+    they are.  Only one row a segment reaches the driver.
+    """
+    value = {c: F.col(c).cast("double") for c in cols}
+    scale = segmented.agg(*[F.avg(value[c]).alias(c) for c in cols], *[F.stddev_pop(value[c]).alias(f"{c}_std") for c in cols]).first()
+    means = segmented.groupBy("Segment", "SegmentName").agg(*[F.avg(value[c]).alias(c) for c in cols]).orderBy("Segment").collect()
+
+    def scaled(c: str, x):
+        return (x - scale[c]) / scale[f"{c}_std"] if scale[f"{c}_std"] else x * 0.0
+
+    places = cust.withColumns({f"_{c}": scaled(c, value[c]) for c in cols}).withColumn(
+        "_nearest", _nearest([[scaled(c, m[c]) for c in cols] for m in means], [f"_{c}" for c in cols]))
+    names = cust.sparkSession.createDataFrame([(i, m.Segment, m.SegmentName) for i, m in enumerate(means)],
+                                              "_nearest int, Segment int, SegmentName string")
+    return places.join(F.broadcast(names), "_nearest").select(*cust.columns, "Segment", "SegmentName")
 
 
 def _nearest(centers: list[list[float]], cols: Sequence[str]) -> Column:

@@ -49,6 +49,12 @@ def ownership_edges(tx: DataFrame, cust: DataFrame, item: str = "Description") -
     return pairs.join(cust.select("CustomerID"), "CustomerID", "left_semi")
 
 
+def item_quantities(tx: DataFrame, cust: DataFrame, item: str = "Description") -> DataFrame:
+    """Units of each item that each customer-table customer bought, from lines of all dates."""
+    bought = tx.groupBy("CustomerID", item).agg(F.sum("Quantity").alias("quantity"))
+    return bought.join(cust.select("CustomerID"), "CustomerID", "left_semi")
+
+
 def index_catalog(edges: DataFrame, block_items: int | None = None) -> DataFrame:
     """One row per owned item: item, owners, blk and gid (block << 32 | position by name in block).
 

@@ -44,7 +44,7 @@ def workspace_path(spark: SparkSession, *parts: str) -> str:
 
 
 # Version of the stage-table layout; a new layout never reads folders written by an older one.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
 
 
 def run_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
