@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from tillsight.plans import churn, clustering
+from tillsight.plans import churn, clustering, revenue
 from tillsight.plans.clustering import segmented_customers
 
 
@@ -32,3 +32,10 @@ def test_model_revenue_at_risk_matches_scores(spark, sf_small):
     assert r["flagged_customers"] == len(flagged)
     assert math.isclose(r["flagged_revenue"], flagged["Monetary"].sum(), rel_tol=1e-9, abs_tol=1e-6)
     assert math.isclose(r["total_revenue"], scored["Monetary"].sum(), rel_tol=1e-9)
+
+
+def test_earlier_results_stay_readable(spark, sf_small):
+    first = revenue.revenue_forecast_linear(spark, sf_small)
+    before = sorted(map(tuple, first.collect()))
+    revenue.revenue_forecast_linear(spark, sf_small)
+    assert sorted(map(tuple, first.collect())) == before

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillsight.operators.profiling import exact_quantiles
 from tillsight.plans import revenue
 from tillsight.plans.common import clean, customers
+from tillsight.sources.tables import RAW_SCHEMA
 
 
 @pytest.mark.parametrize("kind", ["continuous", "ties"])
@@ -25,6 +26,17 @@ def test_exact_quantiles_match_numpy(spark, kind):
         assert math.isclose(got[p], float(np.percentile(vals, p * 100)), rel_tol=1e-12, abs_tol=1e-12)
 
 
+def test_buyers_of_small_groups_are_counted_exactly(spark, tmp_path):
+    # made-up lines: 300 countries with ten buyers each, where a sketch that misses one is 10% off
+    lines = spark.range(3000).select(
+        F.concat(F.lit("c"), F.col("id") % 300).alias("Country"), F.lit("1").alias("InvoiceNo"), F.lit("s").alias("StockCode"),
+        F.lit("d").alias("Description"), F.lit(1).alias("Quantity"), F.lit(1.0).alias("UnitPrice"),
+        F.timestamp_seconds(F.lit(1.3e9)).alias("InvoiceDate"), F.col("id").cast("string").alias("CustomerID"))
+    lines.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA]).write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    got = [r["customers_estimate"] for r in revenue.approx_distinct_customers_by_month(spark, str(tmp_path)).collect()]
+    assert got == [10.0] * 300
+
+
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_approx_distinct_within_five_percent(spark, request, which):
     d = request.getfixturevalue(which)

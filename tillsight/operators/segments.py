@@ -5,7 +5,7 @@ MLlib's (k-means|| start, Lloyd iterations on executors) run from several
 seeds, keeping the fit with least within-cluster cost.  The exact silhouette
 is quadratic by definition; it is computed block by block: customers are dealt
 into blocks of bounded size, every pair of blocks meets in one task that sums
-distances with NumPy, and only per-customer, per-segment sums leave the task.
+distances both ways with NumPy, and only per-customer, per-segment sums leave it.
 No row per customer pair is ever materialised and no task holds more than two
 blocks.
 """
@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 
 from tillsight.config import CLUSTER_FEATURES, SEGMENT_NAMES
 from tillsight.functions import round_half_up
+from tillsight.operators.similarity import parallelism
+
+#: Pairs of blocks that one task of the silhouette compares once every core has some.
+PAIRS_A_TASK = 256
 
 
 def standin_segment() -> Column:
@@ -46,9 +50,9 @@ def standardize(cust: DataFrame, cols: Sequence[str] = CLUSTER_FEATURES, suffix:
     """
     stats = cust.agg(*[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in cols],
                      *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in cols])
-    out = cust
+    every, out = stats.select(F.struct("*")).scalar(), cust
     for c in cols:
-        m, s = stats.select(f"m_{c}").scalar(), stats.select(f"s_{c}").scalar()
+        m, s = every[f"m_{c}"], every[f"s_{c}"]
         z = F.when(s == 0, F.lit(0.0)).otherwise((F.col(c).cast("double") - m) / s)
         out = out.withColumn(c + suffix, z)
     return out
@@ -90,39 +94,37 @@ def silhouette_parts(assigned: DataFrame, cols: Sequence[str] = CLUSTER_FEATURES
 
     Returns ``key, segment, s`` with s the customer's silhouette value.
     """
-    pts = assigned.select(F.col(key).alias("k"), F.col(segment).cast("int").alias("g"),
-                          *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
-    n = pts.count()
-    nb = _block_count(n, block_size)
-    blocks = F.lit(nb)
-    pts = pts.withColumn("blk", F.pmod(F.xxhash64("k"), blocks).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))
     dims = [f"x{i}" for i in range(len(cols))]
-    # every point meets every block twice: once as a row of the distance block, once as a column
-    rows = pts.select(F.col("blk").alias("bi"), every.alias("bj"), F.lit(0).alias("side"), "k", "g", *dims)
-    columns = pts.select(every.alias("bi"), F.col("blk").alias("bj"), F.lit(1).alias("side"), "k", "g", *dims)
+    pts = assigned.select(F.col(key).alias("k"), F.col(segment).cast("int").alias("g"),
+                          *[F.col(c).cast("double").alias(d) for c, d in zip(cols, dims)])
+    nb = _block_count(pts.count(), block_size)
+    # one row a block, sent once for every pair of blocks that it belongs to
+    packed = (pts.groupBy(F.pmod(F.xxhash64("k"), F.lit(nb)).cast("int").alias("blk"))
+              .agg(F.collect_list(F.struct("k", "g", *dims)).alias("pts"))
+              .select("blk", *[F.col("pts")[c].alias(c) for c in ("k", "g", *dims)]))
+    rows = packed.select(F.col("blk").alias("bi"), F.explode(F.sequence(F.col("blk"), F.lit(nb - 1))).alias("bj"), "*")
+    columns = (packed.select(F.explode(F.sequence(F.lit(0), F.col("blk"))).alias("bi"), F.col("blk").alias("bj"), "*")
+               .filter("bi < bj"))
+    pairs = nb * (nb + 1) // 2
+    tasks = max(min(pairs, parallelism(assigned.sparkSession)), pairs // PAIRS_A_TASK)
 
     def block_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-        lpdf, rpdf = pdf[pdf["side"] == 0], pdf[pdf["side"] == 1]
-        if lpdf.empty or rpdf.empty:
-            return pd.DataFrame({"k": pd.Series(dtype="int64"), "og": pd.Series(dtype="int32"),
-                                 "dist": pd.Series(dtype="float64"), "cnt": pd.Series(dtype="int64")})
-        a = lpdf[dims].to_numpy(dtype=np.float64)
-        b = rpdf[dims].to_numpy(dtype=np.float64)
-        d = np.sqrt(((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2))
-        groups, inverse = np.unique(rpdf["g"].to_numpy(), return_inverse=True)
-        onehot = np.zeros((len(rpdf), len(groups)))
-        onehot[np.arange(len(rpdf)), inverse] = 1.0
-        sums = d @ onehot
-        counts = onehot.sum(axis=0)
-        return pd.DataFrame({
-            "k": np.repeat(lpdf["k"].to_numpy(), len(groups)),
-            "og": np.tile(groups, len(lpdf)).astype("int32"),
-            "dist": sums.reshape(-1),
-            "cnt": np.tile(counts, len(lpdf)).astype("int64"),
-        })
-
-    sums = (rows.unionByName(columns).groupBy("bi", "bj")
+        blocks = [{c: np.asarray(row[c]) for c in ("k", "g", *dims)} for _, row in pdf.sort_values("blk").iterrows()]
+        first, last = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
+        if len(blocks) < 1 + (first < last):  # the other block has no customers
+            return pd.DataFrame({"k": [], "og": [], "dist": [], "cnt": []}).astype({"k": "int64", "og": "int32", "cnt": "int64"})
+        a, b = blocks[0], blocks[-1]
+        d = np.sqrt(sum((a[x][:, None] - b[x]) ** 2 for x in dims))
+        out = []
+        for one, other, far in [(a, b, d), (b, a, d.T)][:len(blocks)]:
+            groups, inverse = np.unique(other["g"], return_inverse=True)
+            member = np.eye(len(groups))[inverse]
+            out.append(pd.DataFrame({
+                "k": np.repeat(one["k"], len(groups)), "og": np.tile(groups, len(one["k"])),
+                "dist": (far @ member).ravel(), "cnt": np.tile(member.sum(axis=0).astype("int64"), len(one["k"]))}))
+        return pd.concat(out)
+
+    sums = (rows.unionByName(columns).repartition(tasks, "bi", "bj").groupBy("bi", "bj")
             .applyInPandas(block_sums, "k long, og int, dist double, cnt long"))
     per_seg = sums.groupBy("k", "og").agg(F.sum("dist").alias("dist"), F.sum("cnt").alias("cnt"))
     own = assigned.select(F.col(key).alias("k"), F.col(segment).cast("int").alias("g"))

@@ -85,9 +85,10 @@ _COUNT_SCHEMA = "i long, j long, cnt long"
 
 def _cooccurrence_block(pdf: pd.DataFrame) -> pd.DataFrame:
     lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
-    _, cust = np.unique(pdf["CustomerID"].to_numpy(), return_inverse=True)
-    blk = pdf["blk"].to_numpy()
-    gid = pdf["gid"].to_numpy()
+    size = pdf["gids"].str.len()
+    cust = np.repeat(np.unique(pdf["CustomerID"].to_numpy(), return_inverse=True)[1], size)
+    blk = np.repeat(pdf["blk"].to_numpy(), size)
+    gid = np.concatenate(pdf["gids"].to_list())
 
     def dense(mask):
         items, col = np.unique(gid[mask], return_inverse=True)
@@ -111,7 +112,9 @@ def _cooccurrence_block(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def cooccurrence(edges: DataFrame, catalog: DataFrame, cell_budget: int = CELL_BUDGET) -> DataFrame:
     """Common owners of every ordered pair of different items with at least one (i, j, cnt)."""
-    indexed = edges.join(catalog.select("item", "gid", "blk"), "item").select("CustomerID", "gid", "blk")
+    # a customer's items of a block travel in one row to every block that theirs is paired with
+    indexed = (edges.join(catalog.select("item", "gid", "blk"), "item")
+               .groupBy("CustomerID", "blk").agg(F.collect_list("gid").alias("gids")))
     nb = catalog.agg(F.max("blk")).first()[0] + 1
     n_cust = edges.select("CustomerID").distinct().count()
     block_items = catalog.groupBy("blk").count().agg(F.max("count")).first()[0]
@@ -120,7 +123,7 @@ def cooccurrence(edges: DataFrame, catalog: DataFrame, cell_budget: int = CELL_B
     routed = (indexed.withColumn("chunk", F.pmod(F.xxhash64("CustomerID"), F.lit(nc)))
               .withColumn("q", other)
               .withColumn("lo", F.least("blk", "q")).withColumn("hi", F.greatest("blk", "q"))
-              .select("chunk", "lo", "hi", "CustomerID", "gid", "blk"))
+              .select("chunk", "lo", "hi", "CustomerID", "gids", "blk"))
     partial = routed.groupBy("chunk", "lo", "hi").applyInPandas(_cooccurrence_block, _COUNT_SCHEMA)
     if nc == 1:
         # one customer chunk: every pair comes out of exactly one task, already complete

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,11 +25,20 @@ def customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store(spark: SparkSession, df: DataFrame, data_dir: str, name: str, **kw) -> DataFrame:
-    """Write ``df`` as the stage table ``name`` and return the stored copy.
+    """Write ``df`` as a new version of the stage table ``name`` and return the stored copy.
 
-    Reading the written table back cuts the lineage, so later steps and reruns
-    start from durable files instead of recomputing the plan.
+    Reading the written table back cuts the lineage, so later steps start from
+    durable files instead of recomputing the plan.  Earlier versions stay as they
+    are, so results that a caller still holds remain readable.
     """
-    path = run_path(spark, data_dir, name)
+    path = run_path(spark, data_dir, name, f"version-{time.time_ns()}")
     write_table(df, path, **kw)
     return read_table(spark, path)
+
+
+def last_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The newest complete version of the stage table ``name``, if there is any."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run_path(spark, data_dir, name, "version-*", "_SUCCESS"))
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    versions = sorted(f.getPath().getParent().toString() for f in found or [])
+    return read_table(spark, versions[-1]) if versions else None

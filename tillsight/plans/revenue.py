@@ -34,10 +34,10 @@ def product_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate (1% relative standard deviation) of buyers per country and month."""
+    """Buyers per country and month, counted exactly: a sketch is often further off where there are few."""
     tx = clean(spark, data_dir)
     return (tx.groupBy("Country", month_start(F.col("InvoiceDate")).alias("ds"))
-            .agg(F.approx_count_distinct("CustomerID", 0.01).cast("double").alias("customers_estimate")))
+            .agg(F.count_distinct("CustomerID").cast("double").alias("customers_estimate")))
 
 
 SPEND_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.9, 0.99)
@@ -78,6 +78,15 @@ def _linear(spark: SparkSession, data_dir: str, by=()) -> DataFrame:
                            FORECAST_PERIODS)
 
 
+def actuals_and_forecast(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Revenue of each month, and the straight-line forecast from it; the lines are read once for both."""
+    monthly = store(spark, rev.monthly_revenue(clean(spark, data_dir)), data_dir, "monthly_revenue")
+    forecast = linear_forecast(monthly, FORECAST_CUTOFF, (), FORECAST_PERIODS)
+    return (monthly.select(F.col("ds").alias("Month"), F.col("y").alias("Actual")),
+            forecast.select("Month", F.col("Forecast_Revenue").alias("Forecast"),
+                            F.col("Lower_Bound").alias("Lower"), F.col("Upper_Bound").alias("Upper")))
+
+
 def revenue_forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the straight-line forecast table and return it."""
     return store(spark, _linear(spark, data_dir), data_dir, "revenue_forecast_linear")
@@ -111,8 +120,5 @@ def forecast_horizon_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actual_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    monthly = rev.monthly_revenue(clean(spark, data_dir)).select(F.col("ds").alias("Month"), F.col("y").alias("Actual"))
-    fc = _linear(spark, data_dir).select("Month", F.col("Forecast_Revenue").alias("Forecast"),
-                                         F.col("Lower_Bound").alias("Lower"), F.col("Upper_Bound").alias("Upper"))
+    monthly, fc = actuals_and_forecast(spark, data_dir)
     return monthly.join(fc, "Month", "full_outer").select("Month", "Actual", "Forecast", "Lower", "Upper")
-
