@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,10 +36,20 @@ def add_columns(df: DataFrame, ddl: str, start: Callable[[], Callable[[pa.Record
                       for v, t in zip(compute(batch), types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in kept] + values,
                                              kept + added.fieldNames())
+        del compute
+        _return_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def _return_memory() -> None:
+    """Give what a task has freed back to the system; its Python worker lives on and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 class Texts:
     """UTF-8 bytes of consecutive texts: ``data`` and the ``offsets`` where each text starts."""
 

@@ -21,6 +21,8 @@ from tillsight.llm.words import WHITE_SPACE, Words, mixed, span_codes
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MEASURES = ["chars_per_token", "byte_share", "entropy"]
+#: Most groups whose bands every task gets; more are joined by a shuffle.
+BROADCAST = 2_000
 #: Letters' scripts by the first byte of their UTF-8 form; 0 for other characters.
 _SCRIPT = np.zeros(256, np.int64)
 for _number, _bytes in enumerate([[*range(65, 91), *range(97, 123), *range(0xC3, 0xCB)], [0xCD, 0xCE, 0xCF], range(0xD0, 0xD4), [0xD4, 0xD5],
@@ -162,8 +164,11 @@ def _judged(measured: DataFrame, group: str, width: float, least: int) -> DataFr
         enough = F.filter(f"{name}_sizes", lambda s: s["n"] >= least)
         return F.array_min(F.transform(enough, lambda s: F.struct(F.abs(s["size_class"] - F.col("size_class")).alias("far"), s.alias("of"))))["of"]
 
-    joined = (measured.join(bands(group, "_own"), F.col(group) == F.col("_own_by"), "left")
-              .join(bands("script", "_script"), F.col("script") == F.col("_script_by"), "left")
+    own = bands(group, "_own")
+    if measured.select(group).distinct().limit(BROADCAST + 1).count() <= BROADCAST:
+        own = F.broadcast(own)
+    joined = (measured.join(own, F.col(group) == F.col("_own_by"), "left")
+              .join(F.broadcast(bands("script", "_script")), F.col("script") == F.col("_script_by"), "left")
               .withColumn("_band", F.coalesce(nearest("_own"), F.when(F.col("_own_every.n") >= least, F.col("_own_every")),
                                               nearest("_script"), F.col("_script_every"))))
     doublings = F.col("size_class") - F.col("_band.size_class")

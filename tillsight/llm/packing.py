@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.batches import add_columns, text_slices
 from tillsight.llm.stored import stored
-from tillsight.llm.vocabulary import special_strings, vocabulary_file, worker_lexicon
+from tillsight.llm.vocabulary import special_strings, vocabulary_file, worker_lexicon, worker_memory
 from tillsight.llm.words import WHITE_SPACE, Words
 
 #: Columns that the linear program takes, and the part of its tightest length that each covers.
@@ -58,7 +58,7 @@ def token_pieces(docs: DataFrame, size: int = 2048, vocabulary: str = "word_bpe_
 
     def start():
         path = vocabulary_file(vocabulary, folder)
-        lexicon, specials = worker_lexicon(path), special_strings(path)
+        lexicon, specials = worker_lexicon(path), worker_memory((path, "special"), lambda: special_strings(path))
 
         def compute(batch: pa.RecordBatch) -> list:
             out = [_cut(np.empty(0, "<u4"), np.empty(0, np.int64), size, with_ids)]
@@ -156,7 +156,7 @@ def packed(pieces: DataFrame, size: int = 2048) -> DataFrame:
     places = np.array(sorted(places), np.int64).reshape(-1, 4)
 
     groups = max(1, int(counts.max()) // NUMBERED)
-    own = [c for c in pieces.columns if c != "ids"]
+    own = pieces.columns
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*own), F.lit(groups)))
     before = (dealt.groupBy("length", "_group").count()
               .withColumn("_before", F.sum("count").over(Window.partitionBy("length").orderBy("_group")) - F.col("count"))
@@ -180,5 +180,13 @@ def packed(pieces: DataFrame, size: int = 2048) -> DataFrame:
 
 def pack_documents(docs: DataFrame, size: int = 2048, vocabulary: str = "word_bpe_49k.json",
                    folder: str | None = None, with_ids: bool = False) -> DataFrame:
-    """Every piece of every document, as :func:`token_pieces` returns them, with its place in a sequence."""
-    return packed(stored(token_pieces(docs, size, vocabulary, folder, with_ids), "pieces"), size)
+    """Every piece of every document, as :func:`token_pieces` returns them, with its place in a sequence.
+
+    Token ids are only joined to their places at the end, so that the steps that
+    find the places move a few numbers for each piece.
+    """
+    pieces = token_pieces(docs, size, vocabulary, folder, with_ids)
+    if not with_ids:
+        return packed(stored(pieces, "pieces"), size)
+    pieces = stored(pieces.withColumn("_at", F.monotonically_increasing_id()), "pieces")
+    return packed(pieces.drop("ids"), size).join(pieces.select("_at", "ids"), "_at").drop("_at")

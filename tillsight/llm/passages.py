@@ -31,6 +31,8 @@ from tillsight.llm.words import WHITE_SPACE, Words, mixed
 PARAGRAPH, SHINGLE, WITHIN = 20, 5, 28
 #: Bytes that stand for a word when passages are compared.
 CODE = 2
+#: Keys with one in ``HOT`` rows or more are dealt out over ``SPREAD`` parts.
+HOT, SPREAD = 1_000, 256
 _BANDS = 0x9E3779B97F4A7C15
 
 
@@ -106,13 +108,28 @@ def _read(docs: DataFrame, bands: int) -> DataFrame:
                        "words binary, begins array<int>, wholes array<long>, places array<int>, keys array<long>", start).drop("text")
 
 
+def _joined(rows: DataFrame, keys: DataFrame, key: str, held: str) -> DataFrame:
+    """``rows`` joined with ``keys``, which has each ``key`` once and says how many rows have it.
+
+    Rows of a key that holds a thousandth of all or more are dealt out by document;
+    there are a thousand such keys at most.
+    """
+    hot = [r[0] for r in keys.filter(F.col(held) >= F.greatest(keys.agg(F.sum(held)).scalar() / HOT, F.lit(HOT))).select(key).collect()]
+    if not hot:
+        return rows.join(keys, key)
+    is_hot, parts = F.col(key).isin(hot), F.lit(SPREAD)
+    rows = rows.withColumn("_part", F.when(is_hot, F.pmod(F.xxhash64("doc_id"), parts)).otherwise(0))
+    keys = keys.withColumn("_part", F.explode(F.when(is_hot, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(F.lit(0).cast("long")))))
+    return rows.join(keys, [key, "_part"]).drop("_part")
+
+
 def _whole_paragraphs(read: DataFrame) -> DataFrame:
     """Paragraphs that several documents have word for word, with their earliest place and how many places have them."""
     paragraphs = (read.select("doc_id", "begins", F.posexplode("wholes").alias("n", "whole"))
                   .select("whole", "doc_id", F.expr("begins[n]").alias("begin")))
     several = (paragraphs.groupBy("whole").agg(F.min(F.struct("doc_id", "begin")).alias("source"), F.max("doc_id").alias("last"), F.count("*").alias("held"))
                .filter("last > source.doc_id").drop("last"))
-    return stored(paragraphs.join(several, "whole")
+    return stored(_joined(paragraphs, stored(several, "several"), "whole", "held")
                   .select("doc_id", "begin", F.col("source.doc_id").alias("source_id"), (F.col("begin") - F.col("source.begin")).alias("shift"), "held"), "whole")
 
 

@@ -162,5 +162,7 @@ def labelled_toxicity(docs: DataFrame, labels: DataFrame, learn: F.Column) -> Da
     marks = labels.filter(learn).filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = marks.agg(F.avg("toxic")).first()[0]
     texts = docs.select("doc_id", "text").filter(learn)
-    toxic = texts.join(marks.filter("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    # about TOXIC ids at most, so they go to the texts and not the other way round
+    confirmed = sampled(marks.filter("toxic = 1").select("doc_id"), TOXIC)
+    toxic = texts.join(F.broadcast(confirmed), "doc_id", "left_semi")
     return toxicity_scores(docs, toxic, texts, min(max(share or 0.01, 0.001), 0.5))

@@ -107,9 +107,20 @@ def with_tokenizer(path: str) -> Callable[[list[str]], list]:
     return encode
 
 
+def worker_memory(key: tuple[str, str], make: Callable[[], object]) -> object:
+    """What ``make`` returned for a vocabulary file and a purpose, kept for the next tasks of this Python worker.
+
+    A worker remembers one file at a time, so that jobs with different
+    vocabularies don't add up in its memory.
+    """
+    shelf = vars(sys.modules.setdefault(_SHELF, types.ModuleType(_SHELF))).setdefault("kept", {})
+    if any(path != key[0] for path, _ in shelf):
+        shelf.clear()
+    if key not in shelf:
+        shelf[key] = make()
+    return shelf[key]
+
+
 def worker_lexicon(path: str, encoder: Callable[[str], Callable[[list[str]], list]] = with_tokenizer) -> Lexicon:
     """The lexicon of a vocabulary file, shared by all tasks that a Python worker runs one after another."""
-    shelf = vars(sys.modules.setdefault(_SHELF, types.ModuleType(_SHELF)))
-    if path not in shelf:
-        shelf[path] = Lexicon(encoder(path))
-    return shelf[path]
+    return worker_memory((path, "lexicon"), lambda: Lexicon(encoder(path)))
