@@ -18,11 +18,11 @@ from tillsight.llm.gated import Adam, Runner, backward, forward, new_unit
 
 #: Bytes that are read together; each window starts from an empty state.
 WINDOW = 128
-#: Windows that are read side by side, which bounds the memory for long texts.
-ABREAST = 4096
+#: Windows that are read side by side, and numbers held for them, which bounds the memory for long texts and many languages.
+ABREAST, HELD = 4096, 1 << 24
 SIZE = 8
-#: About how many documents of a language a model is fitted on, and how many languages it knows.
-FITTED, LANGUAGES = 400, 200
+#: About how many documents of a language a model is fitted on, how many of all languages, and characters of each.
+FITTED, TOTAL, PART = 400, 80_000, 2_000
 STEPS, TOGETHER, RATE = 300, 96, 0.02
 UNKNOWN = "und"
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -54,8 +54,9 @@ def fit(texts: list[str], labels: np.ndarray, languages: int) -> dict[str, dict
     units = [new_unit(256, SIZE, rng) for _ in range(2)]
     top = {"out": np.zeros((2 * SIZE, languages), np.float32), "bias": np.zeros(languages, np.float32)}
     optimizers = [Adam(w, RATE) for w in (*units, top)]
-    for step in range(STEPS if len(by_label) > 1 else 0):
-        picked = np.array([rng.choice(by_label[i % len(by_label)]) for i in range(TOGETHER)])
+    steps = STEPS * -(-len(by_label) // TOGETHER) if len(by_label) > 1 else 0
+    for step in range(steps):
+        picked = np.array([rng.choice(by_label[(step * TOGETHER + i) % len(by_label)]) for i in range(TOGETHER)])
         bytes_ = table[picked]
         empty = np.zeros((len(picked), SIZE), np.float32)
         ahead, past_ahead = forward(units[0], bytes_, empty)
@@ -71,15 +72,16 @@ def fit(texts: list[str], labels: np.ndarray, languages: int) -> dict[str, dict
                   backward(units[1], bytes_[:, ::-1], past_back, slope[::-1, :, SIZE:]),
                   {"out": np.tensordot(both, chance, ([0, 1], [0, 1])), "bias": chance.sum(axis=(0, 1))})
         for optimizer, found in zip(optimizers, slopes, strict=True):
-            optimizer.step(found, 1 - step / STEPS)
+            optimizer.step(found, 1 - step / steps)
     return {"ahead": units[0], "back": units[1], **top}
 
 
 def probabilities(texts: Texts, model: dict) -> np.ndarray:
     """Mean over each text's bytes of the probability of each language; zeros for an empty text."""
     table, row, length = _windows(texts)
-    total = np.concatenate([_window_sums(table[at:at + ABREAST], length[at:at + ABREAST], model)
-                            for at in range(0, max(len(row), 1), ABREAST)])
+    abreast = max(1, min(ABREAST, HELD // (WINDOW * len(model["bias"]))))
+    total = np.concatenate([_window_sums(table[at:at + abreast], length[at:at + abreast], model)
+                            for at in range(0, max(len(row), 1), abreast)])
     pooled = np.stack([np.bincount(row, column, len(texts)) for column in total.T], axis=1)
     return pooled / np.maximum(np.diff(texts.offsets), 1)[:, None]
 
@@ -106,20 +108,27 @@ def _window_sums(table: np.ndarray, length: np.ndarray, model: dict) -> np.ndarr
 def language_predictions(docs: DataFrame, examples: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and its probability, ``score``.
 
-    ``examples`` has ``text`` and ``lang`` to learn from; a model knows its
-    ``LANGUAGES`` most frequent languages, each from about ``FITTED`` documents.
+    ``examples`` has ``text`` and ``lang`` to learn from.  A model knows all its
+    languages, each from a part of about ``FITTED`` documents (fewer where there are
+    over ``TOTAL / FITTED`` languages).  Columns of ``docs`` named like the new ones
+    are replaced.
     A null text, one without any letter, and every text where there are no
     examples get ``und`` with score 0.
     """
     examples = examples.select(F.col("text").alias("_text"), F.col("lang").alias("_lang")).filter("_text is not null and _lang is not null and _text <> ''")
-    known = sorted(examples.groupBy("_lang").count().orderBy(F.desc("count"), "_lang").limit(LANGUAGES).collect())
+    known = sorted(examples.groupBy("_lang").count().collect())
     names = [r["_lang"] for r in known]
     model = None
     if known:
-        share = F.element_at(F.create_map(*(F.lit(v) for r in known for v in (r["_lang"], FITTED / r["count"]))), F.col("_lang"))
-        dealt = F.pmod(F.xxhash64("_text"), F.lit(1 << 30)) / (1 << 30)
-        rows = examples.filter(F.col("_lang").isin(names)).filter(dealt < share).collect()
-        model = fit([r["_text"] for r in rows], np.array([names.index(r["_lang"]) for r in rows]), len(names)) if rows else None
+        each = min(FITTED, max(1, TOTAL // len(known)))
+        shares = docs.sparkSession.createDataFrame([(r["_lang"], each / r["count"]) for r in known], "_lang string, _share double")
+        # by row, so that of a text with many copies only its share comes; the part lies anywhere in the text
+        dealt = F.pmod(F.xxhash64("_text", F.monotonically_increasing_id()), F.lit(1 << 30))
+        begin = 1 + F.pmod(F.xxhash64("_text"), F.greatest(F.char_length("_text") - PART, F.lit(1)))
+        rows = (examples.withColumn("_dealt", dealt / (1 << 30)).join(F.broadcast(shares), "_lang").filter("_dealt < _share")
+                .select(F.substring("_text", begin, F.lit(PART)).alias("_text"), "_lang").collect())
+        number = {name: i for i, name in enumerate(names)}
+        model = fit([r["_text"] for r in rows], np.array([number[r["_lang"]] for r in rows]), len(names)) if rows else None
 
     def start():
         def compute(batch: pa.RecordBatch) -> list:
