@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
-from tillsight.plans import churn, clustering, revenue
+from tillsight.config import Windows
+from tillsight.operators.features import customer_features
+from tillsight.plans import churn, clustering, retention, revenue
 from tillsight.plans.clustering import segmented_customers
+from tillsight.plans.common import last_stored
+from tillsight.plans.feed import feed_merge_upsert
 
 
 def test_kmeans_reports_match_pandas(spark, sf_small):
@@ -39,3 +44,16 @@ def test_earlier_results_stay_readable(spark, sf_small):
     before = sorted(map(tuple, first.collect()))
     revenue.revenue_forecast_linear(spark, sf_small)
     assert sorted(map(tuple, first.collect())) == before
+
+
+def test_current_view_has_every_customer_of_the_date(spark, sf_small):
+    view = {r.CustomerID: r for r in retention.current_customer_view(spark, sf_small).collect()}
+    cust = customer_features(feed_merge_upsert(spark, sf_small), Windows.before(dt.date(2012, 4, 1))).drop("Churn")
+    expected = {r.CustomerID: r for r in cust.collect()}
+    assert view.keys() == expected.keys()
+    for c, r in view.items():
+        assert all(math.isclose(r[k], v) for k, v in expected[c].asDict().items())
+        assert 0 <= r.ChurnProbability <= 1 and r.ChurnPredicted == (r.ChurnProbability > 0.5)
+        assert r.SegmentName and 1 <= len(r.Recommended) == len(set(r.Recommended)) <= 5
+    months = [r.Month for r in last_stored(spark, sf_small, "current_revenue_forecast").orderBy("Month").collect()]
+    assert months[-4:] == [dt.date(2012, m, 1) for m in (4, 5, 6, 7)]
