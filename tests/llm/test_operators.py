@@ -92,6 +92,20 @@ def test_passages_that_the_earliest_documents_have_in_part(spark):
     assert {(r.doc_id, r.source_id, r["first"], r.words) for r in found} == want
 
 
+def test_changed_passages_that_the_earliest_documents_have_in_part(spark):
+    rng = random.Random(8)
+    rows, pairs = [], {}
+    for i in range(40):
+        words = _prose(rng, 80).split()
+        changed = [*words[:40], "changed", *words[41:]]
+        for k, part in enumerate((words[:45], words[18:63], words[35:], words, changed)):
+            rows.append((1000 * k + i, f"{_prose(rng, 30)} {' '.join(part)} {_prose(rng, 30)}"))
+        pairs[4000 + i] = 3000 + i
+    found = repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id for r in found} <= pairs.keys() and all(pairs[r.doc_id] == r.source_id for r in found)
+    assert len({r.doc_id for r in found}) >= 0.9 * len(pairs)
+
+
 def test_passages_with_words_added_or_missing(spark):
     rng = random.Random(5)
     rows, want = [], set()

@@ -10,6 +10,9 @@ Jaccard similarity of the shingles.
 The earliest document with a paragraph may lack the rest of a passage that later
 ones share.  So wherever more than two places have a whole paragraph, every stretch
 of the least length is looked up too, and its earliest holder has all of it.
+Changed copies have no such stretch in common.  Where more than two places have a
+MinHash value and no passage was found, pairs of values about as far apart as a passage
+is long are looked up instead: their earliest holder reaches from one to the other.
 """
 
 from __future__ import annotations
@@ -163,14 +166,48 @@ def _stretches(read: DataFrame, paragraphs: DataFrame, least: int) -> DataFrame:
                   .select("doc_id", "places", "keys"), "stretches")
 
 
-def _sources(found: DataFrame) -> DataFrame:
-    """Each place of ``found`` whose key an earlier document has, with the earliest and how far it is shifted there."""
+def _shared(found: DataFrame) -> DataFrame:
+    """Each place of ``found`` whose key several documents have, with the earliest, how far it is shifted there, and how many have it."""
     places = found.select("doc_id", "places", F.posexplode("keys").alias("n", "key")).select("key", "doc_id", F.expr("places[n]").alias("place"))
-    shared = stored(places.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last"))
+    shared = stored(places.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last"), F.count("*").alias("held"))
                     .filter("last > source.doc_id")
-                    .select("key", F.col("source.doc_id").alias("source_id"), F.col("source.place").alias("source_place")), "shared")
-    return (places.join(shared, "key").filter("doc_id > source_id")
-            .select("doc_id", "place", "source_id", (F.col("place") - F.col("source_place")).alias("shift")))
+                    .select("key", F.col("source.doc_id").alias("source_id"), F.col("source.place").alias("source_place"), "held"), "shared")
+    return (places.join(shared, "key")
+            .select("doc_id", "place", "source_id", (F.col("place") - F.col("source_place")).alias("shift"), "key", "held"))
+
+
+def _long_runs(found: DataFrame, least: int) -> DataFrame:
+    """Runs of ``least`` words from each place of ``found`` whose key an earlier document has, and their places there."""
+    return (_shared(found).filter("doc_id > source_id")
+            .select("doc_id", "source_id", "shift", F.col("place").alias("low"), (F.col("place") + least - SHINGLE).alias("high")))
+
+
+def _spanning(likes: DataFrame, passages: DataFrame, least: int) -> DataFrame:
+    """Codes of pairs of MinHash values that many places have, outside ``passages`` and about ``least`` words apart."""
+
+    def start():
+        def compute(batch: pa.RecordBatch) -> list:
+            places, keys = [], []
+            for held, spans in zip(batch.column("held"), batch.column("spans"), strict=True):
+                place, key = (held.values.field(k).to_numpy() for k in range(2))
+                for span in spans.as_py() or ():
+                    outside = (place < span["first"]) | (place >= span["first"] + span["words"])
+                    place, key = place[outside], key[outside]
+                order = np.lexsort((key, place))
+                place, key = place[order], key[order].view(np.uint64)
+                low, high = (np.searchsorted(place, place + apart) for apart in (2 * least // 3, least + WITHIN))
+                first = np.repeat(np.arange(len(place)), high - low)
+                second = np.arange(len(first)) - np.repeat(np.cumsum(high - low) - high, high - low)
+                places.append(place[first])
+                keys.append(mixed(mixed(key[first]) ^ key[second]).view(np.int64))
+            return [places, keys]
+
+        return compute
+
+    held = likes.filter("held > 2").groupBy("doc_id").agg(F.collect_set(F.struct("place", "key")).alias("held"))
+    spans = passages.groupBy("doc_id").agg(F.collect_set(F.struct("first", "words")).alias("spans"))
+    return stored(add_columns(held.join(spans, "doc_id", "left"), "places array<int>, keys array<long>", start)
+                  .select("doc_id", "places", "keys"), "spanning")
 
 
 def _shingles(codes: np.ndarray) -> np.ndarray:
@@ -261,30 +298,9 @@ def _widest(spans: set[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8, recall: float = 0.95) -> DataFrame:
-    """Passages of ``least`` words or more that an earlier document has too.
-
-    One row for each: ``doc_id``, ``text_code`` (XXH64 of the text), ``first`` and
-    ``words`` (where it begins and its length, in words), ``source_id`` (the document
-    with a smaller doc_id that has it) and ``component_id`` (the smallest doc_id
-    among documents connected by shared passages).  Removing them all leaves one
-    copy of each.  Rows with the same doc_id aren't compared with each other; rows
-    without doc_id or text are left out.
-    """
-    read = stored(_read(docs, bands_for(similarity, recall)), "paragraphs")
-    likes = _sources(read).distinct()
-    # of several earlier documents with a paragraph's like, the one that has most of the document
-    together = F.count("*").over(Window.partitionBy("doc_id", "source_id", "shift"))
-    runs = (likes.withColumn("together", together).groupBy("doc_id", "place")
-            .agg(F.max(F.struct("together", (-F.col("source_id")).alias("earliest"), "shift")).alias("best"))
-            .select("doc_id", (-F.col("best.earliest")).alias("source_id"), F.col("best.shift").alias("shift"),
-                    F.col("place").alias("low"), F.col("place").alias("high")))
-    # a paragraph in two places has one source; where more have it, only longer stretches show which has the passage
-    whole = _whole_paragraphs(read)
-    once = whole.filter("held = 2 and doc_id > source_id").select("doc_id", "source_id", "shift", F.col("begin").alias("low"), F.col("begin").alias("high"))
-    longer = (_sources(_stretches(read, whole.filter("held > 2"), least))
-              .select("doc_id", "source_id", "shift", F.col("place").alias("low"), (F.col("place") + least - SHINGLE).alias("high")))
-    runs = (runs.unionByName(once).unionByName(longer).groupBy("doc_id", "source_id", "shift")
+def _compared(read: DataFrame, runs: DataFrame, least: int, similarity: float) -> DataFrame:
+    """Passages found around ``runs``, which name a stretch of a document and where an earlier one may have it."""
+    runs = (runs.groupBy("doc_id", "source_id", "shift")
             .agg(F.min("low").alias("low"), F.max("high").alias("high")))
     # both documents' words around the run, wide enough for a passage with words added or missing
     around = 2 * least
@@ -312,9 +328,37 @@ def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8,
 
         return compute
 
-    passages = stored(add_columns(pairs.select("doc_id", "text_code", "source_id", "runs", "own", "other"),
-                                  "found array<struct<first:int,words:int>>", compare)
-                      .select("doc_id", "text_code", "source_id", F.inline("found")).distinct(), "passages")
+    return stored(add_columns(pairs.select("doc_id", "text_code", "source_id", "runs", "own", "other"),
+                              "found array<struct<first:int,words:int>>", compare)
+                  .select("doc_id", "text_code", "source_id", F.inline("found")).distinct(), "passages")
+
+
+def repeated_passages(docs: DataFrame, least: int = 50, similarity: float = 0.8, recall: float = 0.95) -> DataFrame:
+    """Passages of ``least`` words or more that an earlier document has too.
+
+    One row for each: ``doc_id``, ``text_code`` (XXH64 of the text), ``first`` and
+    ``words`` (where it begins and its length, in words), ``source_id`` (the document
+    with a smaller doc_id that has it) and ``component_id`` (the smallest doc_id
+    among documents connected by shared passages).  Removing them all leaves one
+    copy of each.  Rows with the same doc_id aren't compared with each other; rows
+    without doc_id or text are left out.
+    """
+    read = stored(_read(docs, bands_for(similarity, recall)), "paragraphs")
+    likes = stored(_shared(read), "likes")
+    earlier = likes.filter("doc_id > source_id").select("doc_id", "place", "source_id", "shift").distinct()
+    # of several earlier documents with a paragraph's like, the one that has most of the document
+    together = F.count("*").over(Window.partitionBy("doc_id", "source_id", "shift"))
+    runs = (earlier.withColumn("together", together).groupBy("doc_id", "place")
+            .agg(F.max(F.struct("together", (-F.col("source_id")).alias("earliest"), "shift")).alias("best"))
+            .select("doc_id", (-F.col("best.earliest")).alias("source_id"), F.col("best.shift").alias("shift"),
+                    F.col("place").alias("low"), F.col("place").alias("high")))
+    # a paragraph in two places has one source; where more have it, only longer stretches show which has the passage
+    whole = _whole_paragraphs(read)
+    once = whole.filter("held = 2 and doc_id > source_id").select("doc_id", "source_id", "shift", F.col("begin").alias("low"), F.col("begin").alias("high"))
+    longer = _long_runs(_stretches(read, whole.filter("held > 2"), least), least)
+    passages = _compared(read, runs.unionByName(once).unionByName(longer), least, similarity)
+    changed = _compared(read, _long_runs(_spanning(likes, passages, least), least), least, similarity)
+    passages = passages.union(changed).distinct()
     roots = connected_components(passages.select(F.col("doc_id").alias("a"), F.col("source_id").alias("b")))
     return passages.join(roots.select(F.col("node").alias("doc_id"), F.col("root").alias("component_id")), "doc_id")
 
