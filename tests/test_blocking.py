@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tillsight.operators import recommend as rec
@@ -40,3 +43,19 @@ def test_tied_items_go_by_name_for_any_block_size(spark):
         catalog = simi.index_catalog(edges, block_items=block_items)
         top = rec.top_unowned(edges, catalog, simi.item_similarity(edges, catalog), first, 5)
         assert [r["item"] for r in top.orderBy("rank").collect()] == [f"item {i:03d}" for i in range(5)]
+
+
+def test_similarities_are_not_copied_for_every_few_customers(spark, monkeypatch):
+    def received(*_):
+        def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            n = sum(len(batch.column("likes").flatten()) for batch in batches)
+            yield pa.RecordBatch.from_pydict({"CustomerID": [key[0].as_py()], "place": pa.array([0], pa.int32()), "score": [float(n)]})
+        return run
+
+    edges = spark.range(3000).select(F.col("id").alias("CustomerID"), F.explode(F.array(*[(F.col("id") % n).cast("string") for n in (12, 11)])).alias("item"))
+    edges = edges.distinct().cache()
+    catalog = simi.index_catalog(edges)
+    sim = simi.item_similarity(edges, catalog).cache()
+    monkeypatch.setattr(rec, "_scoring_task", received)
+    copies = rec.top_unowned(edges, catalog, sim, edges, 5, cell_budget=64).agg(F.sum("score")).first()[0] / sim.count()
+    assert 1 <= copies <= 2 * simi.parallelism(spark)
