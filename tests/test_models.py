@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tillsight.config import CHURN_PREDICTORS, ChurnParams
@@ -83,6 +86,20 @@ def test_kmeans_recovers_planted_groups_and_names_by_spend(spark):
     assert names == {3: "Champions", 1: "Loyal", 2: "At-Risk", 0: "Lost"}
 
 
+def test_all_starts_of_all_sizes_move_in_the_same_passes(spark, monkeypatch):
+    rng, passes, one = np.random.default_rng(5), [], seg._pass
+    df = spark.createDataFrame(rng.normal(size=(400, 2)).tolist(), "x double, y double").cache()
+    monkeypatch.setattr(seg, "_pass", lambda data, starts: passes.append(len(starts)) or one(data, starts))
+    found = seg.kmeans_for_each(df, [2, 5], 3, 42, ("x", "y"))
+    assert passes[0] == 6 and len(passes) < 100
+    vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(df).repartition(1).cache()
+    points = np.array(df.collect())
+    for k, centres in found.items():
+        cost = ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum()
+        alone = [KMeans(k=k, seed=seed, maxIter=300, tol=0.0).fit(vectors).summary.trainingCost for seed in (42, 43, 44)]
+        assert len(centres) == k and cost <= 1.05 * min(alone)
+
+
 def test_tuning_uses_shared_folds_and_refits_the_best(spark):
     cust = planted_customers(spark, n=300)
     split = stratified_split(cust, folds=3)
