@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tillsight.operators import recommend as rec
+from tillsight.operators import segments as seg
 from tillsight.operators import similarity as simi
 from tillsight.plans.common import clean, customers
 
@@ -59,3 +61,21 @@ def test_similarities_are_not_copied_for_every_few_customers(spark, monkeypatch)
     monkeypatch.setattr(rec, "_scoring_task", received)
     copies = rec.top_unowned(edges, catalog, sim, edges, 5, cell_budget=64).agg(F.sum("score")).first()[0] / sim.count()
     assert 1 <= copies <= 2 * simi.parallelism(spark)
+
+
+def test_silhouette_blocks_follow_cores_and_not_customers(spark):
+    assert seg._block_count(900_000, seg.BLOCK_SIZE, 12) == seg._block_count(300_000, seg.BLOCK_SIZE, 12) <= 10
+    points = np.random.default_rng(9).normal(size=(2500, 2))
+    group = (points[:, 0] > 0.3).astype(int) + (points[:, 1] > 1)
+    df = spark.createDataFrame([(i, int(g), *map(float, p)) for i, (g, p) in enumerate(zip(group, points))],
+                               "CustomerID long, Segment int, x double, y double")
+    far = np.sqrt(((points[:, None] - points) ** 2).sum(axis=2)) @ np.eye(3)[group]
+    size, own = np.bincount(group), np.eye(3, dtype=bool)[group]
+    a = far[own] / (size[group] - 1)
+    b = np.where(own, np.inf, far / size).min(axis=1)
+    expected = (b - a) / np.maximum(a, b)
+    found = {r["Segment"]: (r["customers"], r["mean_silhouette"]) for r in seg.silhouette(df, ("x", "y")).collect()}
+    assert set(found) == {0, 1, 2, None}
+    for g, (n, mean) in found.items():
+        mine = expected if g is None else expected[group == g]
+        assert n == len(mine) and abs(mean - mine.mean()) < 1e-9
