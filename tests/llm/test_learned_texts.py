@@ -9,6 +9,7 @@ from collections import Counter
 import corpus_pipeline
 from pyspark.sql import functions as F
 
+from tillsight.llm import language_model
 from tillsight.llm.fertility import quality_rules
 from tillsight.llm.language_id import language_predictions
 from tillsight.llm.language_model import document_scores
@@ -44,6 +45,14 @@ def test_likelihoods_match_counts(spark):
     assert document_scores(docs.limit(0), learn).count() == 0
 
 
+def test_model_reads_every_document_it_may_learn_from(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(language_model, "read_on", lambda model, docs, *_: read.extend(r.text for r in docs.collect()) or model)
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(40)], DOCS)
+    document_scores(docs, F.col("doc_id") % 5 != 2)
+    assert sorted(read) == sorted(f"text {i}" for i in range(40) if i % 5 != 2)
+
+
 def test_languages_of_unseen_texts(spark):
     # made-up languages: each has letters of its own, and some that all share
     rng = random.Random(5)

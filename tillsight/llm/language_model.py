@@ -3,8 +3,8 @@
 The recurrent unit reads a document word by word and keeps its state from one
 window to the next, so every word is predicted from all before it.  Its output is
 factored: first a class of words, then a word of that class.  A sample starts the
-model off; every task then reads on in its own share of the corpus, and the mean of
-what the tasks have learned is the model.  Words beyond its
+model off; the tasks then read the whole corpus, each its own share, and the mean of
+what they have learned is the model.  Words beyond its
 vocabulary share one symbol there, and take their part of it by how often the
 whole corpus has them; those counts are made, joined and summed by Spark.
 """
@@ -32,8 +32,8 @@ COMMON = 100_000
 SIZE, WINDOW = 16, 32
 #: About how many documents start the recurrent model off, side by side, and for how many windows.
 FITTED, SIDE, STEPS, RATE = 2_000, 64, 900, 0.01
-#: One in how many documents every task then reads on in, how many rows side by side, and how fast it learns there.
-READ_ON, ABREAST, SLOWER = 4, 128, 0.3
+#: How many rows every task then reads on in side by side, and how fast it learns there.
+ABREAST, SLOWER = 128, 0.3
 #: Weights in a row when tasks' models are averaged, and how many models one task averages at once, about.
 BLOCK, MODELS = 4096, 1_000
 #: Distinct words that a counting task holds before it passes them on.
@@ -274,7 +274,7 @@ def document_scores(docs: DataFrame, learn: F.Column) -> DataFrame:
     in_model = symbol != OTHER
     known = codes[in_model], symbol[in_model]
     model = fit(_documents(sampled(texts, FITTED), *known), frequency)
-    model = read_on(model, texts.filter(F.pmod(F.xxhash64("text"), F.lit(READ_ON)) == 0), *known)
+    model = read_on(model, texts, *known)
     base = float(np.log10(tokens + distinct + 1))
 
     def start():
