@@ -79,3 +79,16 @@ def test_silhouette_blocks_follow_cores_and_not_customers(spark):
     for g, (n, mean) in found.items():
         mine = expected if g is None else expected[group == g]
         assert n == len(mine) and abs(mean - mine.mean()) < 1e-9
+
+
+def test_scoring_receives_short_lists(spark, monkeypatch):
+    def received(*_):
+        def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            short = all(batch.schema.field("places").type.value_type == pa.int16() for batch in batches)
+            yield pa.RecordBatch.from_pydict({"CustomerID": [key[0].as_py()], "place": pa.array([0], pa.int32()), "score": [float(short)]})
+        return run
+
+    edges = spark.createDataFrame([(1, "a"), (1, "b"), (2, "b"), (2, "c")], "CustomerID long, item string").cache()
+    catalog = simi.index_catalog(edges)
+    monkeypatch.setattr(rec, "_scoring_task", received)
+    assert rec.top_unowned(edges, catalog, simi.item_similarity(edges, catalog), edges, 5).agg(F.min("score")).first()[0] == 1
