@@ -66,6 +66,11 @@ def test_cancellations_in_any_order(spark):
     assert {r.InvoiceNo: r.uncovered for r in uncovered_cancellations(matched).collect()} == {"C4": 11, "C9": 1} and uncovered == 12
 
 
+def test_lines_move_once_to_match_cancellations(spark, capsys):
+    matched_cancellations(spark.createDataFrame([], RAW_SCHEMA)).explain("simple")
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_codes_and_spellings_of_one_product(spark, request, which):
     data_dir = request.getfixturevalue(which)

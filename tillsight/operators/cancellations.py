@@ -30,6 +30,8 @@ def matched_cancellations(raw: DataFrame, prefix: str = "C") -> DataFrame:
     events = (raw.filter(keep_condition() | cancels)
               .withColumns({"CustomerID": parse_customer_id(F.col("CustomerID")),
                             "UnitPrice": F.when(F.col("Quantity") > 0, F.col("UnitPrice"))})
+              # lines move once, to where the running sums need them
+              .select(*PURCHASE, "Quantity").repartition("CustomerID", "StockCode")
               .groupBy(*PURCHASE).agg(F.sum("Quantity").alias("units")))
     # purchases come before cancellations of the same time
     order = [F.col("InvoiceDate"), F.col("UnitPrice").isNull(), F.col("InvoiceNo"), F.col("UnitPrice")]
