@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillsight.operators.cancellations import matched_cancellations, net_purchases, uncovered_cancellations
+from tillsight.operators.cleaning import parse_customer_id
 from tillsight.operators.drift import predictor_drift
 from tillsight.operators.products import basket_rules, common_name
 from tillsight.plans import products
@@ -71,6 +72,12 @@ def test_lines_move_once_to_match_cancellations(spark, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
 
 
+def test_customer_numbers_in_every_spelling(spark):
+    texts = ["12345", "12345.0", " 7 ", "1e3", None]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", parse_customer_id(F.col("t")).alias("n"))
+    assert [r.n for r in found.orderBy("i").collect()] == [12345, 12345, 7, 1000, None]
+
+
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_codes_and_spellings_of_one_product(spark, request, which):
     data_dir = request.getfixturevalue(which)
