@@ -92,3 +92,10 @@ def test_scoring_receives_short_lists(spark, monkeypatch):
     catalog = simi.index_catalog(edges)
     monkeypatch.setattr(rec, "_scoring_task", received)
     assert rec.top_unowned(edges, catalog, simi.item_similarity(edges, catalog), edges, 5).agg(F.min("score")).first()[0] == 1
+
+
+def test_passes_have_no_more_tasks_than_run_at_once(spark):
+    cores = simi.parallelism(spark)
+    assert simi.pass_tasks(spark, 10, 20, 1000) == 1
+    assert simi.pass_tasks(spark, 900 * cores, 20, 1000) == cores
+    assert simi.pass_tasks(spark, 1900 * cores, 20, 1000) == 2 * cores
