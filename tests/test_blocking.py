@@ -99,3 +99,9 @@ def test_passes_have_no_more_tasks_than_run_at_once(spark):
     assert simi.pass_tasks(spark, 10, 20, 1000) == 1
     assert simi.pass_tasks(spark, 900 * cores, 20, 1000) == cores
     assert simi.pass_tasks(spark, 1900 * cores, 20, 1000) == 2 * cores
+
+
+def test_scoring_copies_baskets_and_similarities_in_proportion():
+    # with one chunk of customers, baskets would go to all twelve blocks
+    assert rec._cuts(68_000_000, 60_000_000, 3, 12) == (6, 2)
+    assert rec._cuts(1000, 1, 1, 8) == (1, 8)
