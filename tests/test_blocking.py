@@ -105,3 +105,10 @@ def test_scoring_copies_baskets_and_similarities_in_proportion():
     # with one chunk of customers, baskets would go to all twelve blocks
     assert rec._cuts(68_000_000, 60_000_000, 3, 12) == (6, 2)
     assert rec._cuts(1000, 1, 1, 8) == (1, 8)
+
+
+def test_favourites_travel_as_one_list_a_customer(spark):
+    edges = spark.createDataFrame([(c, f"item {i}") for c in range(40) for i in range(12) if (c * i) % 5 < 2], "CustomerID long, item string").cache()
+    segments = spark.range(38).select(F.col("id").alias("CustomerID"), F.when(F.col("id") > 2, (F.col("id") % 3).cast("string")).alias("SegmentName"))
+    listed = rec.segment_top_items(edges, segments, 4, catalog=simi.index_catalog(edges))
+    assert sorted(listed.collect()) == sorted(rec.segment_top_items(edges, segments, 4).select(*listed.columns).collect())
