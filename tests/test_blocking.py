@@ -112,3 +112,12 @@ def test_favourites_travel_as_one_list_a_customer(spark):
     segments = spark.range(38).select(F.col("id").alias("CustomerID"), F.when(F.col("id") > 2, (F.col("id") % 3).cast("string")).alias("SegmentName"))
     listed = rec.segment_top_items(edges, segments, 4, catalog=simi.index_catalog(edges))
     assert sorted(listed.collect()) == sorted(rec.segment_top_items(edges, segments, 4).select(*listed.columns).collect())
+
+
+def test_distances_of_nearly_equal_points_are_exact():
+    points = np.random.default_rng(4).normal(size=(300, 2)) + 50
+    twins = points + 1e-7
+    a, b = ({"k": np.arange(300), "x": p[:, 0], "y": p[:, 1], "member": np.eye(300)} for p in (points, twins))
+    to_b, to_a = seg._distance_sums(a, b, ("x", "y"))
+    expected = np.sqrt(((points[:, None] - twins) ** 2).sum(axis=2))
+    assert np.allclose(to_b, expected, rtol=1e-7, atol=0) and np.allclose(to_a, expected.T, rtol=1e-7, atol=0)
