@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 from xxhash import xxh64_intdigest
 
+from tillsight.llm import passages
 from tillsight.llm.chat import format_conversations, learned_text, read_turns, text_content
 from tillsight.llm.decontaminate import contamination, decontaminated
 from tillsight.llm.fertility import _judged
@@ -118,6 +120,17 @@ def test_passages_with_words_added_or_missing(spark):
     assert want <= found
 
 
+def test_passages_are_hashed_once_a_comparison(monkeypatch):
+    hashed, shingles = [], passages._shingles
+    monkeypatch.setattr(passages, "_shingles", lambda codes: hashed.append(len(codes)) or shingles(codes))
+    own = np.random.default_rng(3).integers(0, 1 << 16, 200).astype("<u2")
+    assert passages._same(own, own, 0, 50, 0.8) == {(0, 200)} and not hashed
+    changed = own.copy()
+    changed[[40, 100, 160]] += 1
+    assert passages._widest(passages._same(own, changed, 0, 50, 0.8)) == [(0, 200)]
+    assert hashed == [200, 200]
+
+
 def test_every_size_and_language_has_bands(spark):
     columns = "doc_id int, lang string, script long, size_class int, base_failed boolean, chars_per_token double, byte_share double, entropy double"
     rows = [(i, "en", 1, 8, False, 4 + i % 7 / 10, 0.0, 7 + i % 5 / 10) for i in range(60)]

@@ -34,6 +34,8 @@ from tillsight.llm.words import WHITE_SPACE, Words, mixed
 PARAGRAPH, SHINGLE, WITHIN = 20, 5, 28
 #: Bytes that stand for a word when passages are compared.
 CODE = 2
+#: Bytes of texts whose words are read together.
+SLICE = 250_000
 #: Keys with one in ``HOT`` rows or more are dealt out over ``SPREAD`` parts.
 HOT, SPREAD = 1_000, 256
 _BANDS = 0x9E3779B97F4A7C15
@@ -94,7 +96,7 @@ def _read(docs: DataFrame, bands: int) -> DataFrame:
     def start():
         def compute(batch: pa.RecordBatch) -> list:
             codes, lists = [], [[] for _ in range(4)]
-            for texts in text_slices(batch.column("text")):
+            for texts in text_slices(batch.column("text"), SLICE):
                 words = Words(texts, WHITE_SPACE)
                 short = words.code.astype("<u2").tobytes()
                 codes.extend(short[CODE * a:CODE * b] for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True))
@@ -211,38 +213,53 @@ def _spanning(likes: DataFrame, passages: DataFrame, least: int) -> DataFrame:
 
 
 def _shingles(codes: np.ndarray) -> np.ndarray:
-    shingle = np.zeros(max(0, len(codes) - SHINGLE + 1), np.uint64)
-    for k in range(SHINGLE):
-        shingle = shingle * np.uint64(_BANDS) + codes[k:k + len(shingle)].astype(np.uint64)
+    codes, step = codes.astype(np.uint64), np.uint64(_BANDS)
+    if len(codes) < SHINGLE:
+        return codes[:0]
+    shingle = codes[:len(codes) - SHINGLE + 1]
+    for k in range(1, SHINGLE):
+        shingle = shingle * step + codes[k:k + len(shingle)]
     return shingle
 
 
+def _found(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``values`` are in the sorted array ``among``, and where."""
+    if not len(among):
+        return np.zeros(len(values), bool), np.zeros(len(values), np.int64)
+    at = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    return among[at] == values, at
+
+
 def _alike(a: np.ndarray, b: np.ndarray) -> float:
-    """Jaccard similarity of the shingles of two passages."""
-    sets = [np.unique(_shingles(codes)) for codes in (a, b)]
-    shared = len(np.intersect1d(*sets, assume_unique=True))
-    return shared / max(1, len(sets[0]) + len(sets[1]) - shared)
+    """Jaccard similarity of two passages, given their shingles."""
+    a, b = np.sort(a), np.sort(b)
+    new = [np.append(True, x[1:] != x[:-1])[:len(x)] for x in (a, b)]
+    shared, size = int((_found(a, b)[0] & new[0]).sum()), int(new[0].sum() + new[1].sum())
+    return shared / max(1, size - shared)
 
 
 def _equal(own: np.ndarray, other: np.ndarray, shift: int) -> list[tuple[int, int, int]]:
     """Size and both places of the stretches of a shingle or more that are equal ``shift`` words apart."""
     a, b = max(shift, 0), max(-shift, 0)
     n = max(0, min(len(own) - a, len(other) - b))
-    edge = np.flatnonzero(np.diff(np.concatenate([[False], own[a:a + n] == other[b:b + n], [False]]).astype(np.int8)))
-    first, size = edge[::2], edge[1::2] - edge[::2]
-    solid = size >= SHINGLE
-    return [(n, a + at, b + at) for n, at in zip(size[solid].tolist(), first[solid].tolist(), strict=True)]
+    same = np.zeros(n + 2, bool)
+    np.equal(own[a:a + n], other[b:b + n], out=same[1:-1])
+    edge = np.flatnonzero(same[1:] != same[:-1]).tolist()
+    return [(end - at, a + at, b + at) for at, end in zip(edge[::2], edge[1::2], strict=True) if end - at >= SHINGLE]
 
 
-def _aligned(own: np.ndarray, other: np.ndarray, found: list[tuple[int, int, int]]) -> np.ndarray:
+def _aligned(own: np.ndarray, other: np.ndarray, shingles: list[np.ndarray], found: list[tuple[int, int, int]]) -> np.ndarray:
     """Equal stretches in the order of both passages, the longest first choice: ``found`` and those with other shifts."""
     once = []
-    for codes in (own, other):
-        values, first, count = np.unique(_shingles(codes), return_index=True, return_counts=True)
-        once.append((values[count == 1], first[count == 1]))
-    _, a, b = np.intersect1d(once[0][0], once[1][0], assume_unique=True, return_indices=True)
+    for values in shingles:
+        order = np.argsort(values)
+        values = values[order]
+        new = np.append(True, values[1:] != values[:-1])[:len(values)]
+        single = new & np.append(new[1:], True)[:len(values)]
+        once.append((values[single], order[single]))
+    both, at = _found(once[0][0], once[1][0])
     stretches = set(found)
-    for shift in np.unique(once[0][1][a] - once[1][1][b]).tolist():
+    for shift in set((once[0][1][both] - once[1][1][at[both]]).tolist()):
         stretches.update(_equal(own, other, shift))
     chain: list[tuple[int, int, int]] = []
     for n, a, b in sorted(stretches, key=lambda s: (-s[0], s[1:])):
@@ -267,22 +284,28 @@ def _same(own: np.ndarray, other: np.ndarray, shift: int, least: int, similarity
     """
     found = _equal(own, other, shift)
     out = {(a, a + n) for n, a, _ in found if n >= least}
-    common = int(np.isin(_shingles(own), _shingles(other)).sum())
+    if found and found[0][0] == len(own):
+        return out  # nothing is left to join
+    mine, theirs = shingles = [_shingles(own), _shingles(other)]
+    common = int(_found(mine, np.sort(theirs))[0].sum())
     if common < 2 * similarity / (1 + similarity) * (least - SHINGLE + 1) - 1e-6:
         return out  # too few for two similar passages of the least length
     alone = common == sum(n - SHINGLE + 1 for n, _, _ in found)
-    a, b, n = (np.array([(a, b, n) for n, a, b in found]) if alone else _aligned(own, other, found)).T
+    a, b, n = (np.array([(a, b, n) for n, a, b in found]) if alone else _aligned(own, other, shingles, found)).T
     shared = np.concatenate([[0], np.cumsum(n - SHINGLE + 1)])
-    reached = 0
+    ends, their_ends, reached = a + n, b + n, 0
     for i in range(len(a)):
-        mine, theirs = a[i:] + n[i:] - a[i], b[i:] + n[i:] - b[i]
+        if ends[-1] <= reached or ends[-1] - a[i] < least:
+            break
+        size, their_size = ends[i:] - a[i], their_ends[i:] - b[i]
         both = shared[i + 1:] - shared[i]
-        fits = both >= similarity * (mine + theirs - 2 * (SHINGLE - 1) - both)
-        for j in np.flatnonzero(fits & (np.minimum(mine, theirs) >= least))[::-1].tolist():
-            end = int(a[i] + mine[j])
+        fits = both >= similarity * (size + their_size - 2 * (SHINGLE - 1) - both)
+        for j in np.flatnonzero(fits & (np.minimum(size, their_size) >= least))[::-1].tolist():
+            end = int(ends[i + j])
             if end <= reached:
                 break
-            if _alike(own[a[i]:end], other[b[i]:b[i] + theirs[j]]) >= similarity:
+            # a single stretch is the same in both
+            if j == 0 or _alike(mine[a[i]:end - SHINGLE + 1], theirs[b[i]:their_ends[i + j] - SHINGLE + 1]) >= similarity:
                 out.add((int(a[i]), end))
                 reached = end
                 break
