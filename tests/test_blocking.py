@@ -94,6 +94,19 @@ def test_scoring_receives_short_lists(spark, monkeypatch):
     assert rec.top_unowned(edges, catalog, simi.item_similarity(edges, catalog), edges, 5).agg(F.min("score")).first()[0] == 1
 
 
+def test_scoring_receives_counts_and_not_quotients(spark, monkeypatch):
+    def received(*_):
+        def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = all(batch.schema.field("likes").type.value_type == pa.int32() for batch in batches)
+            yield pa.RecordBatch.from_pydict({"CustomerID": [key[0].as_py()], "place": pa.array([0], pa.int32()), "score": [float(counts)]})
+        return run
+
+    edges = spark.createDataFrame([(1, "a"), (1, "b"), (2, "b"), (2, "c")], "CustomerID long, item string").cache()
+    catalog = simi.index_catalog(edges)
+    monkeypatch.setattr(rec, "_scoring_task", received)
+    assert rec.top_unowned(edges, catalog, simi.item_similarity(edges, catalog), edges, 5).agg(F.min("score")).first()[0] == 1
+
+
 def test_passes_have_no_more_tasks_than_run_at_once(spark):
     cores = simi.parallelism(spark)
     assert simi.pass_tasks(spark, 10, 20, 1000) == 1
