@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import time
 
-from tillsight.sources import read_table, write_table
+import pytest
+from pyspark.sql import functions as F
+
+from tillsight.operators.cleaning import parse_customer_id
+from tillsight.sources import read_table, table_exists, write_table
+from tillsight.streaming.merge import merge_base, merged_rows
 
 
 def _shuffled(spark) -> set[str]:
@@ -21,3 +26,20 @@ def test_written_table_keeps_no_shuffle_files(spark, tmp_path):
         time.sleep(0.2)
     assert not _shuffled(spark) - before
     assert read_table(spark, str(tmp_path / "counts")).count() == 1000
+
+
+def test_base_lines_are_a_table_of_their_own(spark, tmp_path):
+    path = str(tmp_path / "merged")
+    lines = spark.range(50).selectExpr("cast(null as bigint) as batch_id", "cast(null as timestamp_ntz) as received_at", "id")
+    merge_base(spark, lines, path)
+    merge_base(spark, lines, path)
+    assert table_exists(spark, f"{path}/rows/delivery=base/part=0")
+    assert sorted(r["id"] for r in merged_rows(spark, path).collect()) == list(range(50))
+
+
+def test_customer_numbers_with_and_without_a_point(spark):
+    texts = spark.createDataFrame([("12345",), ("12345.0",), (" 7 ",), ("1e3",), (None,)], "t string")
+    assert [r[0] for r in texts.coalesce(1).select(parse_customer_id(texts["t"])).collect()] == [12345, 12345, 7, 1000, None]
+    for wrong in ("7.5", "1.x", "guest", ""):
+        with pytest.raises(Exception, match="not a whole number"):
+            spark.createDataFrame([(wrong,)], "t string").select(parse_customer_id(F.col("t"))).collect()
